@@ -72,3 +72,23 @@ class Warehouse:
     @cached_property
     def token_names(self) -> DataFrame:
         return metadata.clean_token_names(self.raw.metadata_calls)
+
+    # -- enrichment -------------------------------------------------------
+
+    def normalized(self, name: str) -> DataFrame:
+        """An event table with amounts scaled by its pool's real decimals."""
+        from ..operators.market import SCALED_COLUMNS, normalize_amounts
+        df = self.table(name)
+        if name not in SCALED_COLUMNS:
+            return df
+        return normalize_amounts(df, self.pool_metadata, name)
+
+    def timed(self, name: str) -> DataFrame:
+        """A scaled pool table with block timestamps from the headers."""
+        from ..operators.market import attach_block_time
+        return attach_block_time(self.normalized(name), self.raw.chain_blocks)
+
+    @cached_property
+    def pair_ids(self) -> DataFrame:
+        """Pairs with any stored pair event."""
+        return self.stored.filter(F.col("event_table").startswith("pair_")).select("pair_address").distinct()
