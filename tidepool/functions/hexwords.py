@@ -2,17 +2,14 @@
 
 Event payloads and call results are ``0x`` hex strings made of 32-byte words
 (64 hex digits).  Everything here is a built-in Spark expression that stays
-inside whole-stage codegen, except one Arrow-batched fallback for integers too
-wide for ``decimal(38,0)``: it only receives a value when the JVM path gave
-null, so on ordinary data it sees almost nothing but nulls.
+inside whole-stage codegen; 256-bit integers are converted to exact base-10
+text with decimal limb arithmetic rather than a Python UDF.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 WORD = 64  # hex digits per 32-byte word
 ZERO_ADDRESS = "0x" + "0" * 40
@@ -90,26 +87,64 @@ def small_int(w: Column, bits: int, signed: bool) -> Column:
     return F.when(F.length(w) == WORD, v.cast("int"))
 
 
-@F.pandas_udf(T.StringType())
-def wide_word_text(words: pd.Series, signed: pd.Series) -> pd.Series:
-    """Exact base-10 text of 256-bit words the JVM path could not hold."""
-    def one(w, s):
-        if w is None or (isinstance(w, float) and pd.isna(w)):
-            return None
-        v = int(w, 16)
-        if s and v >= 1 << 255:
-            v -= 1 << 256
-        return str(v)
-    return pd.Series([one(w, s) for w, s in zip(words, signed)], dtype=object)
+# Exact base-10 text of a 256-bit word with built-in decimal arithmetic.
+# The word is four unsigned 64-bit chunks c3..c0 (value = sum c_i * 2^(64 i));
+# each power 2^(64 i) is written in base-10^18 limbs, so every partial product
+# c_i * limb stays below 2^64 * 10^18 < 10^38 and fits decimal(38,0).
+_LIMB_DIGITS = 18
+_N_LIMBS = 5  # 90 digits, enough for 2^256
+
+
+def _limbs_of(n: int) -> list[int]:
+    base = 10 ** _LIMB_DIGITS
+    return [(n // base ** k) % base for k in range(_N_LIMBS)]
+
+
+_POW_LIMBS = [_limbs_of(2 ** (64 * i)) for i in range(4)]
+
+
+def _dec(v: int) -> Column:
+    return F.lit(str(v)).cast("decimal(38,0)")
+
+
+def _magnitude_text(w: Column, plus_one: bool) -> Column:
+    """Text of the unsigned value of 64 hex digits (plus one when asked)."""
+    chunks = [F.conv(F.substring(w, 1 + 16 * (3 - i), 16), 16, 10).cast("decimal(38,0)") for i in range(4)]
+    limbs = []
+    for k in range(_N_LIMBS):
+        terms = [chunks[i] * _dec(_POW_LIMBS[i][k]) for i in range(4) if _POW_LIMBS[i][k]]
+        acc = terms[0] if terms else _dec(0)
+        for t in terms[1:]:
+            acc = acc + t
+        if k == 0 and plus_one:
+            acc = acc + _dec(1)
+        limbs.append(acc.cast("decimal(38,0)"))
+    base = _dec(10 ** _LIMB_DIGITS)
+
+    def step(acc, x):
+        v = (x + acc["c"]).cast("decimal(38,0)")
+        r = F.pmod(v, base).cast("decimal(38,0)")
+        return F.struct(((v - r) / base).cast("decimal(38,0)").alias("c"),
+                        F.concat(F.lpad(r.cast("string"), _LIMB_DIGITS, "0"), acc["s"]).alias("s"))
+
+    init = F.struct(_dec(0).alias("c"), F.lit("").alias("s"))
+    text = F.aggregate(F.array(*limbs), init, step, lambda acc: F.regexp_replace(acc["s"], "^0+", ""))
+    return F.when(text == "", F.lit("0")).otherwise(text)
 
 
 def word_text(w: Column, signed: Column | bool) -> Column:
-    """Exact base-10 text of a 256-bit word, signed or unsigned, at any size."""
+    """Exact base-10 text of a 256-bit word, signed (two's complement) or unsigned, at any size.
+
+    Values that fit decimal(38,0) take a short path; wider ones go through
+    base-10^18 limbs.  Everything stays a built-in expression.
+    """
     signed_col = signed if isinstance(signed, Column) else F.lit(bool(signed))
-    fast = F.when(signed_col, int_decimal(w)).otherwise(uint_decimal(w))
-    need_wide = fast.isNull() & (F.length(w) == WORD)
-    slow = wide_word_text(F.when(need_wide, w), signed_col)
-    return F.coalesce(fast.cast("string"), slow)
+    negative = signed_col & F.substring(w, 1, 1).isin(*"89abcdef")
+    fast = F.when(signed_col, int_decimal(w)).otherwise(uint_decimal(w)).cast("string")
+    inverted = F.translate(w, _HEX_DIGITS, _HEX_INVERTED)
+    wide = F.when(negative, F.concat(F.lit("-"), _magnitude_text(inverted, True))).otherwise(
+        _magnitude_text(w, False))
+    return F.when(F.length(w) == WORD, F.coalesce(fast, wide))
 
 
 def scaled(raw_text: Column, decimals: Column | int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import hexwords as hx
-from ..functions.events import MAX_TOPIC_ARGS, N_SLOTS, SPEC_SCHEMA, spec_rows
+from ..functions.events import MAX_TOPIC_ARGS, SPEC_SCHEMA, spec_rows
 
 KEY = ["transaction_hash", "log_index"]
 
@@ -49,30 +49,29 @@ def classify_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
             .withColumn("spec_design", F.when(F.col("decoded"), F.col("spec_design"))))
 
 
-def _slot_word(i: int) -> Column:
-    if i < MAX_TOPIC_ARGS:
-        return hx.topic_word(F.col("topics"), i + 1)
-    return hx.data_word(F.col("data"), i - MAX_TOPIC_ARGS)
+def _slot_word(i: Column) -> Column:
+    """Slot i: topics[i+1] for the first three slots, else data word i-3."""
+    topic = hx.strip0x(F.get(F.col("topics"), i + 1))
+    word = F.lower(F.substring(F.col("data"), F.lit(3) + (i - MAX_TOPIC_ARGS) * hx.WORD, F.lit(hx.WORD)))
+    return F.when(i < MAX_TOPIC_ARGS, topic).otherwise(word)
 
 
 def slot_values(df: DataFrame) -> DataFrame:
     """Add ``args``: argument name -> text, for decoded rows (null otherwise).
 
     Addresses become ``0x`` + 40 lower-case hex digits, integers exact base-10
-    text (two's complement for signed types).
+    text (two's complement for signed types).  One ``transform`` over the
+    argument slots keeps the expression the same size whatever the layout.
     """
-    values = []
-    for i in range(N_SLOTS):
-        w = F.when(F.col("decoded") & F.get("slot_kinds", i).isNotNull(), _slot_word(i))
-        kind = F.get("slot_kinds", i)
-        v = (F.when(kind == "address", hx.word_address(w))
-             .when(kind.isin("int", "uint"), hx.word_text(F.when(kind != "address", w), kind == "int")))
-        values.append(v)
-    df = df.withColumn("slot_values", F.array(*values))
-    entries = F.arrays_zip(F.col("slot_names").alias("k"), F.col("slot_values").alias("v"))
-    ordered = F.transform(F.col("arg_order"), lambda s: F.get(entries, s))
-    args = F.map_from_entries(F.transform(ordered, lambda e: F.struct(e["k"], e["v"])))
-    return df.withColumn("args", F.when(F.col("decoded"), args)).drop("slot_values")
+    def value(i):
+        kind = F.get(F.col("slot_kinds"), i)
+        w = _slot_word(i)
+        return (F.when(kind == "address", hx.word_address(w))
+                .when(kind.isin("int", "uint"), hx.word_text(w, kind == "int")))
+
+    entries = F.transform(F.col("arg_order"), lambda i: F.struct(F.get(F.col("slot_names"), i).alias("k"),
+                                                                 value(i).alias("v")))
+    return df.withColumn("args", F.when(F.col("decoded"), F.map_from_entries(entries)))
 
 
 def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
