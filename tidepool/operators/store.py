@@ -26,9 +26,13 @@ def first_per_key(batch: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def new_rows(existing: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet, one per key."""
-    first = first_per_key(batch, keys, order)
+def new_rows(existing: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str],
+             unique: bool = False) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored yet, one per key.
+
+    With ``unique`` the batch is known to hold one row per key already.
+    """
+    first = batch if unique else first_per_key(batch, keys, order)
     if existing is None:
         return first
     if "block_bucket" in existing.columns and "block_bucket" in first.columns:

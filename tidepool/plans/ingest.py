@@ -75,20 +75,41 @@ def stored_events(w: Warehouse) -> DataFrame:
     return w.stored.select(*STORED_COLUMNS)
 
 
+STAGE_COLUMNS = ["transaction_hash", "log_index", "block_number", "address", "topics", "data", "event", "args",
+                 "spec_design", "decoded", "topic_known", "event_table", "pair_address"]
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: every table routed from the staged rows reads the
+    written files instead of re-running the decode plan, and a lost executor
+    re-reads files rather than recomputing the whole batch.
+    """
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_into(w: Warehouse, store: TableStore) -> dict[str, int]:
     """Route the warehouse's logs into the store's event tables; returns rows added per table.
 
-    Logs that are not stored go to ``quarantine`` with a reason.  Every append
-    is an anti-join on the log key, so replaying the same logs adds nothing.
+    The routed batch is staged once; every table then reads its own rows from
+    the staged files.  Logs that are not stored go to ``quarantine`` with a
+    reason.  Every append is an anti-join on the log key, so replaying the same
+    logs adds nothing, and a key first set aside can still be stored when a
+    decodable copy arrives later.
     """
-    assigned = w.assigned
+    staged = stage(w.spark, w.assigned.select(*STAGE_COLUMNS), "routed-batch")
+    stored = staged.filter(F.col("event_table").isNotNull())
     added = {}
     for name in EVENT_TABLES:
-        added[name] = store.append_new(name, R.event_table(w.stored, name), ["transaction_hash", "log_index"])
-    rejected = (assigned.filter(F.col("event_table").isNull())
+        added[name] = store.append_new(name, R.event_table(stored, name), ["transaction_hash", "log_index"],
+                                       unique=True)
+    rejected = (staged.filter(F.col("event_table").isNull())
                 .select("transaction_hash", "log_index", "block_number", "address", "topics", "data",
                         R.quarantine_reason().alias("reason")))
-    added["quarantine"] = store.append_new("quarantine", rejected, ["transaction_hash", "log_index"])
+    added["quarantine"] = store.append_new("quarantine", rejected, ["transaction_hash", "log_index"], unique=True)
     return added
 
 

@@ -1,9 +1,17 @@
 """A folder of Parquet tables that jobs append to idempotently.
 
-Each table lives in ``<root>/<name>``; event tables are partitioned by
-``block_bucket``.  Every append carries a ``batch_id`` so the number of rows a
-batch added can be read back from what was actually written.  One writer per
-table is assumed.
+Two kinds of table live under ``<root>``:
+
+* event tables, ``<root>/<name>``, append-only and partitioned by
+  ``block_bucket``.  Every append carries a ``batch_id`` so the number of rows
+  a batch added can be read back from what was actually written.
+* versioned tables (dimensions, summaries, enriched copies),
+  ``<root>/<name>/v=<version>``, replaced as a whole.  A new version is written
+  beside the current one and only then made current by rewriting the small
+  ``_current`` pointer, so a plan never overwrites a path it is reading and a
+  reader never sees half a version.
+
+One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -26,46 +34,57 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """An append-only table, or None when nothing was written yet."""
         try:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
 
     def append_new(self, name: str, batch: DataFrame, keys: list[str], order: list[str] | None = None,
-                   block_col: str | None = "block_number") -> int:
-        """Append rows whose key is not stored yet; returns how many were added (0 for a replay)."""
+                   block_col: str | None = "block_number", unique: bool = False) -> int:
+        """Append rows whose key is not stored yet; returns how many were added (0 for a replay).
+
+        ``unique`` says the batch already has one row per key, which saves the
+        in-batch de-duplication shuffle.
+        """
         batch_id = uuid.uuid4().hex
         if block_col is not None and "block_bucket" not in batch.columns:
             batch = batch.withColumn("block_bucket", block_bucket(block_col))
         existing = self.read(name)
         if existing is not None:
             existing = existing.drop("batch_id")
-        rows = new_rows(existing, batch, keys, order or keys).withColumn("batch_id", F.lit(batch_id))
+        rows = new_rows(existing, batch, keys, order or keys, unique=unique).withColumn("batch_id", F.lit(batch_id))
         writer = rows.write.mode("append")
         if block_col is not None:
             writer = writer.partitionBy("block_bucket")
         writer.parquet(self.path(name))
         written = self.read(name)
+        # batch_id is constant per file, so the filter skips every older file by its statistics
         return 0 if written is None else written.filter(F.col("batch_id") == batch_id).count()
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Write a new version of a table.
+    # -- versioned tables ---------------------------------------------------
 
-        The new version is written beside the current one and then read back,
-        so a plan never overwrites a path it is reading.
-        """
+    def _pointer(self, name: str) -> str:
+        return f"{self.path(name)}/_current"
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new version of ``name`` and return it, read back."""
         version = uuid.uuid4().hex[:12]
         df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
-        self._current[name] = version
+        (self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+         .write.mode("overwrite").text(self._pointer(name)))
+        return self.current(name)
 
-    @property
-    def _current(self) -> dict:
-        if not hasattr(self, "_versions"):
-            self._versions = {}
-        return self._versions
+    def current_version(self, name: str) -> str | None:
+        try:
+            row = self.spark.read.text(self._pointer(name)).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
 
     def current(self, name: str) -> DataFrame | None:
-        v = self._current.get(name)
+        """The current version of a versioned table, or None."""
+        v = self.current_version(name)
         if v is None:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/v={v}")

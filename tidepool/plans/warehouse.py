@@ -17,11 +17,16 @@ from ..sources.tables import ChainData
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, data_dir: str, logs: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
+                 known_factory_events: DataFrame | None = None):
+        """``logs`` replaces ``chain_logs`` (a block window or a stream's micro-batch);
+        ``known_factory_events`` are creation events stored earlier, so pools
+        created before that batch are still recognised."""
         self.spark = spark
         self.data_dir = data_dir
         self.raw = ChainData(spark, data_dir)
         self._logs = logs
+        self._known = known_factory_events
 
     @property
     def logs(self) -> DataFrame:
@@ -40,8 +45,11 @@ class Warehouse:
     def factory_events(self) -> DataFrame:
         """Both factory tables stacked: one row per creation log."""
         created = route.creation_events(self.unique_logs)
-        return (route.factory_table(created, "factory_pool_created")
-                .unionByName(route.factory_table(created, "factory_pair_created")))
+        events = (route.factory_table(created, "factory_pool_created")
+                  .unionByName(route.factory_table(created, "factory_pair_created")))
+        if self._known is not None:
+            events = events.unionByName(self._known.select(*events.columns))
+        return events
 
     @cached_property
     def registry(self) -> DataFrame:
