@@ -83,18 +83,26 @@ def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
     return df.select("transaction_hash", "log_index", "block_number", "address", "event", "args")
 
 
-def unique_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
+def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None = None) -> DataFrame:
     """One decoded row per log key ``(transaction_hash, log_index)``.
 
-    Copies collapse to one, a decodable copy winning; among equally good copies
-    the earliest block, then the smallest payload text, is kept so the result
-    is deterministic.  The aggregation is partial per partition before the
-    shuffle, so replayed stretches shrink map-side.  Arguments are decoded
-    after de-duplication, so the wide-integer fallback never sees a copy.
+    Copies collapse to one, a decodable copy winning.  When ``storable``
+    (``address`` of every pool, pair and factory) is given, a decodable log of
+    one of those contracts also wins over a different log that collides with it
+    on the key (a null log index read as 0 can collide with a token log of the
+    same transaction), so a pool event is never lost to a token log.  Among
+    equally good rows the earliest block, then the smallest address and
+    payload text, is kept so the result is deterministic.  The aggregation is
+    partial per partition before the shuffle, so replayed stretches shrink
+    map-side.  Arguments are decoded after de-duplication.
     """
     df = classify_logs(clean_logs(logs), specs)
-    cols = [c for c in df.columns if c not in KEY]
-    best = F.min_by(F.struct(*cols), F.struct((~F.col("decoded")).alias("undecoded"), "block_number",
-                                               "address", "data"))
+    rank = [(~F.col("decoded")).alias("undecoded")]
+    if storable is not None:
+        known = storable.select("address").distinct().withColumn("_storable", F.lit(True))
+        df = df.join(known, "address", "left")
+        rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
+    cols = [c for c in df.columns if c not in KEY and c != "_storable"]
+    best = F.min_by(F.struct(*cols), F.struct(*rank, "block_number", "address", "data"))
     dedup = df.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*")
     return slot_values(dedup)

@@ -91,16 +91,18 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_into(w: Warehouse, store: TableStore) -> dict[str, int]:
-    """Route the warehouse's logs into the store's event tables; returns rows added per table.
+def route_batch(w: Warehouse) -> DataFrame:
+    """Decode, de-duplicate and route the warehouse's logs, staged once as files."""
+    return stage(w.spark, w.assigned.select(*STAGE_COLUMNS), "routed-batch")
+
+
+def store_routed(staged: DataFrame, store: TableStore) -> dict[str, int]:
+    """Append staged rows to their event tables and the rest to ``quarantine``; rows added per table.
 
-    The routed batch is staged once; every table then reads its own rows from
-    the staged files.  Logs that are not stored go to ``quarantine`` with a
-    reason.  Every append is an anti-join on the log key, so replaying the same
-    logs adds nothing, and a key first set aside can still be stored when a
+    Every append is an anti-join on the log key, so replaying the same logs
+    adds nothing, and a key first set aside can still be stored when a
     decodable copy arrives later.
     """
-    staged = stage(w.spark, w.assigned.select(*STAGE_COLUMNS), "routed-batch")
     stored = staged.filter(F.col("event_table").isNotNull())
     added = {}
     for name in EVENT_TABLES:
@@ -113,6 +115,11 @@ def ingest_into(w: Warehouse, store: TableStore) -> dict[str, int]:
     return added
 
 
+def ingest_into(w: Warehouse, store: TableStore) -> dict[str, int]:
+    """Route the warehouse's logs into the store's event tables; returns rows added per table."""
+    return store_routed(route_batch(w), store)
+
+
 def read_stored(store: TableStore) -> DataFrame:
     """All stored events as (event_table, key, block, pool)."""
     out = None

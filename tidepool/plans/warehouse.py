@@ -38,13 +38,17 @@ class Warehouse:
 
     @cached_property
     def unique_logs(self) -> DataFrame:
-        """One decoded row per log key (removed logs dropped)."""
-        return decode.unique_logs(self.logs, self.specs)
+        """One decoded row per log key (removed logs dropped), pool and pair events winning key collisions."""
+        storable = (self.contracts.select("address")
+                    .unionByName(self.factory_events.select(F.col("factory_address").alias("address"))))
+        return decode.unique_logs(self.logs, self.specs, storable)
 
     @cached_property
     def factory_events(self) -> DataFrame:
-        """Both factory tables stacked: one row per creation log."""
-        created = route.creation_events(self.unique_logs)
+        """Both factory tables stacked: one row per creation log (copies included; the registry keeps one)."""
+        classified = decode.classify_logs(decode.clean_logs(self.logs), self.specs)
+        creations = classified.filter(F.col("event").isin("PoolCreated", "PairCreated"))
+        created = route.creation_events(decode.slot_values(creations))
         events = (route.factory_table(created, "factory_pool_created")
                   .unionByName(route.factory_table(created, "factory_pair_created")))
         if self._known is not None:
