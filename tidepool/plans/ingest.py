@@ -292,6 +292,21 @@ def resolve_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.resolve_abis(addrs, contract_kinds(w), cat)
 
 
+# Reference SQL (DuckDB, raw tables as views) for canonicalize_addresses.
+CANONICAL_ADDRESSES_SQL = """
+WITH spellings AS (
+    SELECT address AS spelling FROM chain_logs
+    UNION SELECT from_address FROM chain_txs
+    UNION SELECT to_address FROM chain_txs
+)
+SELECT spelling,
+       CASE WHEN regexp_full_match(spelling, '0[xX][0-9a-fA-F]{40}') THEN lower(spelling) END AS canonical,
+       regexp_full_match(spelling, '0[xX][0-9a-fA-F]{40}') AS valid
+FROM spellings
+WHERE spelling IS NOT NULL
+"""
+
+
 def canonicalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     txs = w.raw.chain_txs

@@ -13,6 +13,15 @@ SPAN_END_BLOCK = 22_615_999
 CHUNK_BLOCKS = 10_000
 
 
+# Reference SQL (DuckDB, raw tables as views) for the list form of missing_blocks.
+MISSING_BLOCKS_SQL = """
+SELECT DISTINCT l.block_number
+FROM chain_logs l
+WHERE NOT l.removed
+  AND NOT EXISTS (SELECT 1 FROM chain_blocks b WHERE b.block_number = l.block_number)
+"""
+
+
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event table and their total, completed ranges, pools and blocks, as (name, value)."""
     w = Warehouse(spark, data_dir)
