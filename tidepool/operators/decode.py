@@ -83,7 +83,8 @@ def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
     return df.select("transaction_hash", "log_index", "block_number", "address", "event", "args")
 
 
-def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None = None) -> DataFrame:
+def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None = None,
+                only_storable: bool = False) -> DataFrame:
     """One decoded row per log key ``(transaction_hash, log_index)``.
 
     Copies collapse to one, a decodable copy winning.  When ``storable``
@@ -95,13 +96,21 @@ def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None =
     payload text, is kept so the result is deterministic.  The aggregation is
     partial per partition before the shuffle, so replayed stretches shrink
     map-side.  Arguments are decoded after de-duplication.
+
+    ``only_storable`` keeps just the decodable logs of ``storable`` contracts
+    before the shuffle.  For every key that has such a log the winner is the
+    same as in the full de-duplication (those rows rank first), so jobs that
+    only read stored events skip shuffling all other traffic.
     """
     df = classify_logs(clean_logs(logs), specs)
     rank = [(~F.col("decoded")).alias("undecoded")]
     if storable is not None:
-        known = storable.select("address").distinct().withColumn("_storable", F.lit(True))
-        df = df.join(known, "address", "left")
-        rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
+        known = storable.select("address").distinct()
+        if only_storable:
+            df = df.filter(F.col("decoded")).join(known, "address", "left_semi")
+        else:
+            df = df.join(known.withColumn("_storable", F.lit(True)), "address", "left")
+            rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
     cols = [c for c in df.columns if c not in KEY and c != "_storable"]
     best = F.min_by(F.struct(*cols), F.struct(*rank, "block_number", "address", "data"))
     dedup = df.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*")

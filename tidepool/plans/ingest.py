@@ -21,6 +21,32 @@ EVENT_TABLES = R.POOL_TABLES + R.PAIR_TABLES + R.FACTORY_TABLES
 STORED_COLUMNS = ["event_table", "transaction_hash", "log_index", "block_number", "pair_address"]
 
 
+def scan_logs(spark: SparkSession, data_dir: str, pools: list[str] | DataFrame | None = None,
+              start: int | None = None, end: int | None = None) -> DataFrame:
+    """Raw logs of the given contracts in the closed block range ``[start, end]``.
+
+    ``pools`` is a list of addresses (any case) or a one-column DataFrame;
+    by default every pool and pair of the registry.  The block bounds are
+    plain comparisons on ``block_number``, which Parquet pushes into the scan,
+    so row groups outside the range are never read; the contract list is a
+    semi-join that AQE broadcasts when it is small.
+    """
+    w = Warehouse(spark, data_dir)
+    logs = w.raw.chain_logs
+    if start is not None:
+        logs = logs.filter(F.col("block_number") >= start)
+    if end is not None:
+        logs = logs.filter(F.col("block_number") <= end)
+    if pools is None:
+        allow = w.contracts.select("address")
+    elif isinstance(pools, list):
+        allow = spark.createDataFrame([(p.lower(),) for p in pools], "address string")
+    else:
+        allow = pools.select(F.lower(F.col(pools.columns[0])).alias("address"))
+    return (logs.withColumn("_address", F.lower("address"))
+            .join(allow.withColumnRenamed("address", "_address"), "_address", "left_semi").drop("_address"))
+
+
 def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     return D.decode_logs(w.raw.chain_logs, w.specs)

@@ -36,12 +36,16 @@ class Warehouse:
     def specs(self) -> DataFrame:
         return decode.event_specs(self.spark)
 
+    @cached_property
+    def storable_addresses(self) -> DataFrame:
+        """Every pool, pair and factory: the emitters whose logs can be stored."""
+        return (self.contracts.select("address")
+                .unionByName(self.factory_events.select(F.col("factory_address").alias("address"))))
+
     @cached_property
     def unique_logs(self) -> DataFrame:
         """One decoded row per log key (removed logs dropped), pool and pair events winning key collisions."""
-        storable = (self.contracts.select("address")
-                    .unionByName(self.factory_events.select(F.col("factory_address").alias("address"))))
-        return decode.unique_logs(self.logs, self.specs, storable)
+        return decode.unique_logs(self.logs, self.specs, self.storable_addresses)
 
     @cached_property
     def factory_events(self) -> DataFrame:
@@ -72,7 +76,10 @@ class Warehouse:
 
     @cached_property
     def stored(self) -> DataFrame:
-        return self.assigned.filter(F.col("event_table").isNotNull())
+        """Stored events only.  De-duplicates just the decodable logs of pools, pairs and factories,
+        which picks the same row per stored key as the full de-duplication in ``assigned``."""
+        cand = decode.unique_logs(self.logs, self.specs, self.storable_addresses, only_storable=True)
+        return route.assign_tables(cand, self.contracts).filter(F.col("event_table").isNotNull())
 
     def table(self, name: str) -> DataFrame:
         return route.event_table(self.stored, name)
