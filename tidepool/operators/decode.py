@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import hexwords as hx
-from ..functions.events import MAX_TOPIC_ARGS, SPEC_SCHEMA, spec_rows
+from ..functions.events import MAX_TOPIC_ARGS, N_SLOTS, SPEC_SCHEMA, spec_rows
 
 KEY = ["transaction_hash", "log_index"]
 
@@ -49,29 +49,35 @@ def classify_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
             .withColumn("spec_design", F.when(F.col("decoded"), F.col("spec_design"))))
 
 
-def _slot_word(i: Column) -> Column:
-    """Slot i: topics[i+1] for the first three slots, else data word i-3."""
-    topic = hx.strip0x(F.get(F.col("topics"), i + 1))
-    word = F.lower(F.substring(F.col("data"), F.lit(3) + (i - MAX_TOPIC_ARGS) * hx.WORD, F.lit(hx.WORD)))
-    return F.when(i < MAX_TOPIC_ARGS, topic).otherwise(word)
+def _slot_word(i: int) -> Column:
+    """Slot i: topics[i+1] for the first three slots, else data word i-3 (lower-case hex, no 0x)."""
+    if i < MAX_TOPIC_ARGS:
+        return F.lower(hx.strip0x(F.get(F.col("topics"), i + 1)))
+    return F.lower(F.substring(F.col("data"), 3 + (i - MAX_TOPIC_ARGS) * hx.WORD, hx.WORD))
 
 
 def slot_values(df: DataFrame) -> DataFrame:
     """Add ``args``: argument name -> text, for decoded rows (null otherwise).
 
     Addresses become ``0x`` + 40 lower-case hex digits, integers exact base-10
-    text (two's complement for signed types).  One ``transform`` over the
-    argument slots keeps the expression the same size whatever the layout.
+    text (two's complement for signed types).  The eight argument slots are a
+    static loop: each slot's word is selected once as a column and its value is
+    a plain expression, and ``arg_order[p]`` (the slot of argument p) puts the
+    entries back in argument order by index.  No lambda is involved, so the
+    whole projection stays inside whole-stage code generation.
     """
-    def value(i):
-        kind = F.get(F.col("slot_kinds"), i)
-        w = _slot_word(i)
-        return (F.when(kind == "address", hx.word_address(w))
-                .when(kind.isin("int", "uint"), hx.word_text(w, kind == "int")))
-
-    entries = F.transform(F.col("arg_order"), lambda i: F.struct(F.get(F.col("slot_names"), i).alias("k"),
-                                                                 value(i).alias("v")))
-    return df.withColumn("args", F.when(F.col("decoded"), F.map_from_entries(entries)))
+    words = [_slot_word(i).alias(f"_w{i}") for i in range(N_SLOTS)]
+    df = df.select("*", *words)
+    entries = []
+    for i in range(N_SLOTS):
+        kind, name, w = F.get(F.col("slot_kinds"), i), F.get(F.col("slot_names"), i), F.col(f"_w{i}")
+        value = (F.when(kind == "address", hx.word_address(w))
+                 .when(kind.isin("int", "uint"), hx.word_text(w, kind == "int")))
+        entries.append(F.when(name.isNotNull(), F.struct(name.alias("k"), value.alias("v"))))
+    df = df.withColumn("_by_slot", F.array(*entries))
+    ordered = F.array(*[F.get(F.col("_by_slot"), F.get(F.col("arg_order"), p)) for p in range(N_SLOTS)])
+    args = F.when(F.col("decoded"), F.map_from_entries(F.array_compact(ordered)))
+    return df.withColumn("args", args).drop("_by_slot", *[f"_w{i}" for i in range(N_SLOTS)])
 
 
 def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def windowed_warehouse(spark: SparkSession, data_dir: str, store: TableStore,
 
 
 def _template(w: Warehouse, name: str) -> DataFrame:
-    return R.event_table(w.stored, name)
+    return R.event_table(w.stored_plan, name)
 
 
 # -- steps ----------------------------------------------------------------------

@@ -49,12 +49,18 @@ class Warehouse:
 
     @cached_property
     def factory_events(self) -> DataFrame:
-        """Both factory tables stacked: one row per creation log (copies included; the registry keeps one)."""
+        """Both factory tables stacked: one row per creation log (copies included; the registry keeps one).
+
+        Materialized once: creation logs are few, and the registry, the set of
+        storable emitters and the contract kinds all derive from them, so the
+        logs are scanned for them once per job.
+        """
         classified = decode.classify_logs(decode.clean_logs(self.logs), self.specs)
         creations = classified.filter(F.col("event").isin("PoolCreated", "PairCreated"))
         created = route.creation_events(decode.slot_values(creations))
         events = (route.factory_table(created, "factory_pool_created")
                   .unionByName(route.factory_table(created, "factory_pair_created")))
+        events = self.materialize(events, "factory-events")
         if self._known is not None:
             events = events.unionByName(self._known.select(*events.columns))
         return events
@@ -75,12 +81,27 @@ class Warehouse:
         return route.assign_tables(self.unique_logs, self.contracts)
 
     @cached_property
-    def stored(self) -> DataFrame:
-        """Stored events only.  De-duplicates just the decodable logs of pools, pairs and factories,
-        which picks the same row per stored key as the full de-duplication in ``assigned``."""
+    def stored_plan(self) -> DataFrame:
+        """Stored events only, as a lazy plan.  De-duplicates just the decodable logs of pools, pairs
+        and factories, which picks the same row per stored key as the full de-duplication in ``assigned``."""
         cand = decode.unique_logs(self.logs, self.specs, self.storable_addresses, only_storable=True)
         return route.assign_tables(cand, self.contracts).filter(F.col("event_table").isNotNull())
 
+    @cached_property
+    def stored(self) -> DataFrame:
+        """``stored_plan`` written once to the shared checkpoint folder and read back.
+
+        A job reads its event tables several times (ledger, totals, labels,
+        summaries); reading the written events cuts the decode lineage so the
+        logs are decoded and shuffled once per job, and a lost executor re-reads
+        files instead of recomputing the decode.
+        """
+        return self.materialize(self.stored_plan, "stored-events")
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        from .ingest import stage
+        return stage(self.spark, df, name)
+
     def table(self, name: str) -> DataFrame:
         return route.event_table(self.stored, name)
 
