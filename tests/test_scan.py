@@ -15,10 +15,10 @@ def test_scan_logs_range_and_list(spark, sf_small):
                      "GROUP BY 1 ORDER BY n DESC, a LIMIT 2").fetchall()
     pools = [top[0][0].upper().replace("0X", "0x"), top[1][0]]
     lo, hi = duckdb.sql(f"SELECT quantile_disc(block_number, 0.25), quantile_disc(block_number, 0.75) "
-                        f"FROM read_parquet('{path}')").fetchone()
+                        f"FROM read_parquet('{path}')").fetchall()[0]
     got = ingest.scan_logs(spark, sf_small, pools, lo, hi)
     want = duckdb.sql(f"SELECT count(*) FROM read_parquet('{path}') WHERE lower(address) IN "
-                      f"('{top[0][0]}', '{top[1][0]}') AND block_number BETWEEN {lo} AND {hi}").fetchone()[0]
+                      f"('{top[0][0]}', '{top[1][0]}') AND block_number BETWEEN {lo} AND {hi}").fetchall()[0][0]
     assert got.count() == want
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "block_number" in plan
