@@ -101,14 +101,17 @@ def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None =
     equally good rows the earliest block, then the smallest address and
     payload text, is kept so the result is deterministic.  The aggregation is
     partial per partition before the shuffle, so replayed stretches shrink
-    map-side.  Arguments are decoded after de-duplication.
+    map-side.  Only the raw log columns cross the shuffle: the layout columns
+    (signature, slot names and kinds) are attached again after it by the same
+    broadcast join, and arguments are decoded after de-duplication.
 
     ``only_storable`` keeps just the decodable logs of ``storable`` contracts
     before the shuffle.  For every key that has such a log the winner is the
     same as in the full de-duplication (those rows rank first), so jobs that
     only read stored events skip shuffling all other traffic.
     """
-    df = classify_logs(clean_logs(logs), specs)
+    cleaned = clean_logs(logs)
+    df = classify_logs(cleaned, specs)
     rank = [(~F.col("decoded")).alias("undecoded")]
     if storable is not None:
         known = storable.select("address").distinct()
@@ -117,7 +120,8 @@ def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None =
         else:
             df = df.join(known.withColumn("_storable", F.lit(True)), "address", "left")
             rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
-    cols = [c for c in df.columns if c not in KEY and c != "_storable"]
-    best = F.min_by(F.struct(*cols), F.struct(*rank, "block_number", "address", "data"))
+    out = KEY + [c for c in df.columns if c not in KEY and c != "_storable"]
+    payload = [c for c in cleaned.columns if c not in KEY]
+    best = F.min_by(F.struct(*payload), F.struct(*rank, "block_number", "address", "data"))
     dedup = df.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*")
-    return slot_values(dedup)
+    return slot_values(classify_logs(dedup, specs).select(*out))

@@ -198,6 +198,19 @@ def factory_table(stored: DataFrame, table: str) -> DataFrame:
                      (hx.try_cast(arg("tickSpacing"), "int") if pool else F.lit(None).cast("int")).alias("tick_spacing"))
 
 
+def factory_events(created: DataFrame) -> DataFrame:
+    """Both creation tables in one projection (rows of ``factory_table`` for each, stacked).
+
+    One select instead of a union of two filtered branches, so the logs behind
+    ``created`` are scanned and decoded once.
+    """
+    pool = F.col("event_table") == "factory_pool_created"
+    return created.select("event_table", *[F.col(c) for c in ENVELOPE], F.col("address").alias("factory_address"),
+                          arg("token0").alias("token0"), arg("token1").alias("token1"),
+                          F.when(pool, hx.try_cast(arg("fee"), "int")).alias("fee"),
+                          F.when(pool, hx.try_cast(arg("tickSpacing"), "int")).alias("tick_spacing"))
+
+
 def event_table(stored: DataFrame, table: str) -> DataFrame:
     """Any stored table by name."""
     if table in POOL_TABLES:

@@ -31,7 +31,7 @@ def scan_logs(spark: SparkSession, data_dir: str, pools: list[str] | DataFrame |
     so row groups outside the range are never read; the contract list is a
     semi-join that AQE broadcasts when it is small.
     """
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     logs = w.raw.chain_logs
     if start is not None:
         logs = logs.filter(F.col("block_number") >= start)
@@ -48,33 +48,33 @@ def scan_logs(spark: SparkSession, data_dir: str, pools: list[str] | DataFrame |
 
 
 def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return D.decode_logs(w.raw.chain_logs, w.specs)
 
 
 def event_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.event_signatures(Warehouse(spark, data_dir).raw.contract_abis)
+    return C.event_signatures(Warehouse.open(spark, data_dir).raw.contract_abis)
 
 
 def abi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.abi_catalog(Warehouse(spark, data_dir).raw.contract_abis)
+    return C.abi_catalog(Warehouse.open(spark, data_dir).raw.contract_abis)
 
 
 def discover_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).registry
+    return Warehouse.open(spark, data_dir).registry
 
 
 def clean_token_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).token_names
+    return Warehouse.open(spark, data_dir).token_names
 
 
 def assemble_pair_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MD.assemble_pair_metadata(Warehouse(spark, data_dir).raw.metadata_calls)
+    return MD.assemble_pair_metadata(Warehouse.open(spark, data_dir).raw.metadata_calls)
 
 
 def refresh_pool_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pool metadata from read calls and factory logs; with ``out_dir`` also writes it and the token table."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     meta = w.pool_metadata
     if out_dir is None:
         return meta
@@ -88,12 +88,12 @@ def refresh_pool_metadata(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def merge_token_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    calls = Warehouse(spark, data_dir).raw.metadata_calls
+    calls = Warehouse.open(spark, data_dir).raw.metadata_calls
     return MD.merge_token_lookups(MD.stored_tokens(calls), calls)
 
 
 def enrich_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return MD.enrich_pools(w.registry, w.token_names)
 
 
@@ -165,7 +165,7 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
     Also records per-pool chunk coverage beside the event tables.
     """
     from .quality import coverage_ledger
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     store = TableStore(spark, store_dir or scratch_dir(spark, "event-store"))
     ingest_into(w, store)
     store.replace("coverage", coverage_ledger(w))
@@ -174,7 +174,7 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def route_v3_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pool design's seven tables; returns the swap table (written first when ``out_dir`` is given)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     if out_dir is not None:
         store = TableStore(spark, out_dir)
         for name in R.POOL_TABLES:
@@ -185,7 +185,7 @@ def route_v3_events(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def route_v2_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pair design's six tables; returns the swap table (written first when ``out_dir`` is given)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     if out_dir is not None:
         store = TableStore(spark, out_dir)
         for name in R.PAIR_TABLES:
@@ -196,20 +196,20 @@ def route_v2_events(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def active_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return (w.stored.filter(~F.col("event_table").startswith("factory_") & F.col("pair_address").isNotNull())
             .select("pair_address").distinct())
 
 
 def pools_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     complete = w.pool_metadata.filter(F.col("token0_decimals").isNotNull() & F.col("token1_decimals").isNotNull())
     return active_pools(spark, data_dir).join(complete.select("pair_address"), "pair_address", "left_anti")
 
 
 def pools_to_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pools with both decimals known and any amount row still at the 18-decimal ingest default."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     tables = ["pool_transfer", "pool_swap", "pool_mint", "pool_burn", "pool_collect",
               "pair_transfer", "pair_swap", "pair_mint", "pair_burn", "pair_sync"]
     facts = w.stored.filter(F.col("event_table").isin(*tables)).select("pair_address").distinct()
@@ -218,7 +218,7 @@ def pools_to_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokens_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     tokens = (w.registry.select(F.explode(F.array("token0", "token1")).alias("token_address"))
               .filter(F.col("token_address").isNotNull()).distinct())
     usable = merge_token_lookups(spark, data_dir).filter("usable").select("token_address")
@@ -227,7 +227,7 @@ def tokens_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every emitter address, its pool metadata record and a found flag (one join, not one lookup per key)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     keys = w.raw.chain_logs.select(F.lower("address").alias("key_address")).distinct()
     m = w.pool_metadata.select(F.col("pair_address").alias("key_address"), "token0_address", "token1_address",
                                "token0_decimals", "token1_decimals", F.lit(True).alias("found"))
@@ -249,7 +249,7 @@ def filter_events(spark: SparkSession, data_dir: str, pools: DataFrame | list[st
     registry pool) or a one-column DataFrame.  By default it is the three
     registry pools with the most decoded events.
     """
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     events = _pool_events(w)
     registry = w.registry.select(F.col("pool_address").alias("pair_address"))
     if pools is None:
@@ -271,7 +271,7 @@ def filter_events(spark: SparkSession, data_dir: str, pools: DataFrame | list[st
 
 def recent_events(spark: SparkSession, data_dir: str, hours: float = 1) -> DataFrame:
     """Pool events of the last ``hours`` before the head, at 300 blocks per hour."""
-    events = _pool_events(Warehouse(spark, data_dir))
+    events = _pool_events(Warehouse.open(spark, data_dir))
     head = events.agg(F.max("block_number")).scalar()
     return events.filter((F.col("block_number") >= head - int(300 * hours)) & (F.col("block_number") <= head))
 
@@ -279,7 +279,7 @@ def recent_events(spark: SparkSession, data_dir: str, hours: float = 1) -> DataF
 def quarantine_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split pool Swap logs into rows that fit the stored types and rows set aside with a reason."""
     from ..operators.quarantine import split_swaps
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     checked = split_swaps(w.unique_logs, w.contracts, w.specs)
     if out_dir is not None:
         store = TableStore(spark, out_dir)
@@ -309,7 +309,7 @@ def contract_kinds(w: Warehouse) -> DataFrame:
 
 
 def resolve_abis(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     addrs = w.raw.chain_logs.select(F.lower("address").alias("contract_address")).distinct()
     abis = w.raw.contract_abis
     cat = C.abi_catalog(abis).join(
@@ -334,7 +334,7 @@ WHERE spelling IS NOT NULL
 
 
 def canonicalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     txs = w.raw.chain_txs
     spell = (w.raw.chain_logs.select(F.col("address").alias("spelling"))
              .unionByName(txs.select(F.col("from_address").alias("spelling")))
@@ -344,7 +344,7 @@ def canonicalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verified and unverified ABIs, valid and failed token lookups, in one row."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     abis = C.abi_catalog(w.raw.contract_abis).select(F.lit("abi").alias("kind"), F.col("verified").alias("ok"))
     toks = merge_token_lookups(spark, data_dir).select(F.lit("token").alias("kind"), F.col("is_valid").alias("ok"))
     both = abis.unionByName(toks)

@@ -15,14 +15,14 @@ from .warehouse import Warehouse
 
 def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool swaps scaled by their tokens' real decimals where both are known."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return w.normalized("pool_swap").select("transaction_hash", "log_index", "pair_address", "amount0", "amount1",
                                             "abs_amount0", "abs_amount1", "normalized")
 
 
 def attach_block_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool swaps, mints and burns with their block's timestamp (null when the header is missing)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     cols = ["transaction_hash", "log_index", "block_number", "block_timestamp"]
     facts = (w.table("pool_swap").select(cols).unionByName(w.table("pool_mint").select(cols))
              .unionByName(w.table("pool_burn").select(cols)))
@@ -30,7 +30,7 @@ def attach_block_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return M.attach_symbols(w.table("pool_swap"), w.pool_metadata).select(
         "transaction_hash", "log_index", "pair_address", "token0_symbol", "token1_symbol")
 
@@ -53,19 +53,19 @@ def pool_summary_of(w: Warehouse) -> DataFrame:
 
 
 def pool_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pool_summary_of(Warehouse(spark, data_dir))
+    return pool_summary_of(Warehouse.open(spark, data_dir))
 
 
 def pool_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.pool_current_state(Warehouse(spark, data_dir).normalized("pool_swap"))
+    return M.pool_current_state(Warehouse.open(spark, data_dir).normalized("pool_swap"))
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.daily_volume(Warehouse(spark, data_dir).timed("pool_swap"))
+    return M.daily_volume(Warehouse.open(spark, data_dir).timed("pool_swap"))
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return M.price_series(w.timed("pool_swap"), w.pool_metadata)
 
 
@@ -74,46 +74,46 @@ def top_pools_by_volume(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 
 def top_pairs_by_volume(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return M.top_pairs_by_volume(w.normalized("pool_swap"), w.pool_metadata, k)
 
 
 def most_active_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     swaps = w.stored.filter(F.col("event_table").isin("pool_swap", "pair_swap")).select("pair_address")
     return M.most_active_pairs(swaps, w.pool_metadata, k)
 
 
 def recent_swaps(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
-    return M.recent_swaps(Warehouse(spark, data_dir).timed("pool_swap"), k)
+    return M.recent_swaps(Warehouse.open(spark, data_dir).timed("pool_swap"), k)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.column_completeness(Warehouse(spark, data_dir).table("pool_swap"))
+    return M.column_completeness(Warehouse.open(spark, data_dir).table("pool_swap"))
 
 
 def pair_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return P.pair_info(w.pool_metadata, w.pair_ids, w.table("pair_transfer"), w.table("pair_swap"),
                        w.table("pair_mint"), w.table("pair_burn"), w.table("pair_sync"))
 
 
 def pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return P.pair_activity(w.table("pair_transfer"), w.table("pair_swap"))
 
 
 def mint_burn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return P.mint_burn_summary(w.pair_ids, w.table("pair_transfer"), w.table("pair_mint"), w.table("pair_burn"))
 
 
 def pair_transfers(spark: SparkSession, data_dir: str, start: int | None = None,
                    end: int | None = None) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return P.pair_transfers(w.table("pair_transfer"), w.pool_metadata, start, end)
 
 
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     return P.metadata_coverage(w.table("pair_transfer"), w.pool_metadata)

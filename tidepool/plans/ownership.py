@@ -18,7 +18,7 @@ DEFAULT_MIN_SHARE = 0.1
 
 
 def _pair_transfers(spark, data_dir) -> DataFrame:
-    return Warehouse(spark, data_dir).table("pair_transfer")
+    return Warehouse.open(spark, data_dir).table("pair_transfer")
 
 
 def _deltas(spark, data_dir) -> DataFrame:
@@ -121,7 +121,7 @@ def ownership_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
     With ``out_dir`` the supply check, share table and per-block HHI table are
     written as Parquet and the summary is read back from what was written.
     """
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     transfers = w.table("pair_transfer")
     d = L.transfer_deltas(transfers)
     shares = _labelled(L.ownership_shares(L.provider_balances(d), DEFAULT_MIN_SHARE), d)

@@ -24,7 +24,7 @@ WHERE NOT l.removed
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event table and their total, completed ranges, pools and blocks, as (name, value)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     names = R.POOL_TABLES + R.PAIR_TABLES
     counts = (w.stored.filter(F.col("event_table").isin(*names)).groupBy(F.col("event_table").alias("name"))
               .agg(F.count("*").alias("value")))
@@ -44,7 +44,7 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_blocks(spark: SparkSession, data_dir: str, start: int | None = None,
                    end: int | None = None) -> DataFrame:
     """Blocks that logs refer to (or, with a range, every block in it) that have no header."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     if start is not None and end is not None:
         wanted = spark.range(start, end + 1).select(F.col("id").alias("block_number"))
     else:
@@ -71,7 +71,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, start: int = SPAN_START_BL
                   chunk: int = CHUNK_BLOCKS) -> DataFrame:
     """Chunks in which some active pool has no exactly matching completed scan, with those pools sorted."""
     from .ingest import active_pools
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     grid = chunk_grid(active_pools(spark, data_dir), F.lit(start), end, start, chunk)
     done = (w.raw.scan_ranges.filter(F.col("status") == "completed")
             .select(F.lower("pair_address").alias("pair_address"), "start_block", "end_block").distinct())
@@ -107,7 +107,7 @@ def merge_coverage(ledger: DataFrame, scans: DataFrame) -> DataFrame:
 
 def coverage_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record events per pool and chunk and merge them into the scan-progress ledger (written when ``out_dir``)."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     merged = merge_coverage(coverage_ledger(w), w.raw.scan_ranges)
     if out_dir is None:
         return merged

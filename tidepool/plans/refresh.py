@@ -54,7 +54,7 @@ def stored_factory_events(store: TableStore, w: Warehouse) -> DataFrame | None:
 def windowed_warehouse(spark: SparkSession, data_dir: str, store: TableStore,
                        start: int | None = None, end: int | None = None) -> Warehouse:
     """A warehouse over the logs of ``[start, end]`` that also knows the pools already stored."""
-    probe = Warehouse(spark, data_dir)
+    probe = Warehouse.open(spark, data_dir)
     logs = probe.raw.chain_logs
     if start is not None:
         logs = logs.filter(F.col("block_number") >= start)
@@ -158,7 +158,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, blocks: in
     Returns the current state of the pools with a swap in the window.
     """
     store = TableStore(spark, store_dir)
-    head = chain_head(Warehouse(spark, data_dir))
+    head = chain_head(Warehouse.open(spark, data_dir))
     start = head - blocks + 1
     w = windowed_warehouse(spark, data_dir, store, start, head)
     ingest_into(w, store)
@@ -200,7 +200,7 @@ def export_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     from .markets import pool_summary_of
     out_dir = out_dir or scratch_dir(spark, "export")
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     swaps = M.recent_swaps(w.timed("pool_swap"), k)
     summary = pool_summary_of(w).orderBy(F.desc_nulls_last("volume_token0"), "pair_address")
     swaps.write.mode("overwrite").parquet(f"{out_dir}/recent_swaps")
@@ -231,7 +231,7 @@ def refresh_pool_registry(spark: SparkSession, data_dir: str, registry: DataFram
     The stored registry (``registry``) is merged with the new pools by
     replacement and written as a new version when ``store_dir`` is given.
     """
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.open(spark, data_dir)
     added = new_registry_pools(registry, w.registry, chain_head(w))
     if store_dir is not None:
         store = TableStore(spark, store_dir)

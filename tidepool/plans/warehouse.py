@@ -13,10 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, metadata, route
-from ..sources.tables import ChainData
+from ..sources.tables import ChainData, input_fingerprint
+
+# The raw tables that the staged factory and event tables are built from.
+_STAGED_INPUTS = ("chain_logs", "metadata_calls")
 
 
 class Warehouse:
+    _open: dict[tuple, "Warehouse"] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The session's warehouse for ``data_dir``, shared by every job that reads that folder.
+
+        Decoding and de-duplicating the logs is the expensive, shuffled part of
+        every report, and it does not depend on the report.  Jobs that open the
+        same folder in one application therefore reuse the staged factory and
+        event tables.  The key includes a fingerprint of the input files (path,
+        length, modification time), so replaced or added files give a new
+        warehouse and nothing stale is read.
+        """
+        key = (spark.sparkContext.applicationId, data_dir, input_fingerprint(spark, data_dir, _STAGED_INPUTS))
+        found = cls._open.get(key)
+        if found is None:
+            found = cls._open[key] = cls(spark, data_dir)
+        return found
+
     def __init__(self, spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
                  known_factory_events: DataFrame | None = None):
         """``logs`` replaces ``chain_logs`` (a block window or a stream's micro-batch);
@@ -55,11 +77,10 @@ class Warehouse:
         storable emitters and the contract kinds all derive from them, so the
         logs are scanned for them once per job.
         """
-        classified = decode.classify_logs(decode.clean_logs(self.logs), self.specs)
-        creations = classified.filter(F.col("event").isin("PoolCreated", "PairCreated"))
-        created = route.creation_events(decode.slot_values(creations))
-        events = (route.factory_table(created, "factory_pool_created")
-                  .unionByName(route.factory_table(created, "factory_pair_created")))
+        creation_specs = self.specs.filter(F.col("event").isin("PoolCreated", "PairCreated"))
+        classified = decode.classify_logs(decode.clean_logs(self.logs), creation_specs)
+        creations = classified.filter(F.col("event").isNotNull())
+        events = route.factory_events(route.creation_events(decode.slot_values(creations)))
         events = self.materialize(events, "factory-events")
         if self._known is not None:
             events = events.unionByName(self._known.select(*events.columns))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
@@ -45,6 +46,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, names) -> tuple:
+    """(files, bytes, newest change, hash of every file's path, length and time) of the named tables.
+
+    Listed with the ``binaryFile`` source without reading any content, and
+    reduced to one row on the executors, so the listing of a large table never
+    travels to the driver.
+    """
+    paths = [os.path.join(data_dir, f"{n}.parquet") for n in names]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(row)
+
+
 class ChainData:
     """Lazy accessors for the raw tables of one data folder."""
 
