@@ -1,10 +1,10 @@
 """LP-share ownership: ledgers, balances, panels, shares and concentration.
 
 All pools are handled in one plan.  Inputs are first summed to one row per
-key and block, so every window sees at most one row per event block of its
-pool or provider; its size is bounded by the chain's length, not by the
-number of raw transfers, and a pool holding a large share of the logs does
-not create a large window partition.  Exact raw integers use decimal(38,0);
+key and block, and running totals, ordinals and next rows are computed per
+span of blocks (``running_sum``, ``next_value``), so a window holds at most
+one span of one pool or provider: a pool holding a large share of the logs
+is spread over many tasks instead of one.  Exact raw integers use decimal(38,0);
 an amount that does not fit makes the cast fail (ANSI mode) instead of
 silently turning into a null that a sum would skip.
 """
@@ -19,12 +19,68 @@ from ..functions.text import concentration_band, provider_label
 
 RAW = "decimal(38,0)"
 _UNBOUNDED = (Window.unboundedPreceding, Window.currentRow)
+# Blocks per span of the split running windows (about a week of blocks).
+SPAN = 50_000
 
 
 def running(part: list[str], order: str = "block") -> Window:
     return Window.partitionBy(*part).orderBy(order).rowsBetween(*_UNBOUNDED)
 
 
+def _keyed_join(df: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null keys match each other, keeping ``df``'s key columns."""
+    renamed = side.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                          *[c for c in side.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return df.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+
+
+def running_sum(df: DataFrame, part: list[str], value: str, out: str, order: str = "block",
+                span: int | None = None, out_type: str | None = None,
+                segment: Column | None = None) -> DataFrame:
+    """Add ``out``: the running total of ``value`` per ``part`` in ``order`` (one row per key and order value).
+
+    A window over a whole pool sends all of that pool's rows to one task, and
+    one pool can hold a large part of all events.  Here each window covers one
+    span of blocks of one key; the totals of the earlier spans come from a
+    grouped pre-aggregate and a window over spans (at most chain length / span
+    rows per key), joined back on (key, span).  Decimal sums are exact, so the
+    result equals the single-window total.  ``segment`` replaces the block
+    span for other orders; it must never decrease as ``order`` increases.
+    """
+    if segment is None:
+        segment = F.floor(F.col(order) / F.lit(span or SPAN))
+    df = df.withColumn("_seg", segment)
+    keys = [*part, "_seg"]
+    earlier = Window.partitionBy(*part).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(*keys).agg(F.sum(value).alias("_seg_total"))
+               .select(*keys, F.coalesce(F.sum("_seg_total").over(earlier), F.lit(0)).alias("_offset")))
+    within = F.sum(value).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(*_UNBOUNDED))
+    res = _keyed_join(df.withColumn("_within", within), offsets, keys).withColumn(
+        out, F.col("_offset") + F.col("_within"))
+    if out_type is not None:
+        res = res.withColumn(out, F.col(out).cast(out_type))
+    return res.select(*[c for c in df.columns if c != "_seg"], out)
+
+
+def next_value(df: DataFrame, part: list[str], value: str, out: str, order: str = "block",
+               span: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``part`` in ``order`` (null on the last row).
+
+    Split by block span like ``running_sum``: the next row inside a span comes
+    from a window over (key, span); the last row of a span takes the first
+    value of the key's next non-empty span.
+    """
+    df = df.withColumn("_seg", F.floor(F.col(order) / F.lit(span or SPAN)))
+    keys = [*part, "_seg"]
+    firsts = (df.groupBy(*keys).agg(F.min_by(value, order).alias("_first"))
+              .select(*keys, F.lead("_first").over(Window.partitionBy(*part).orderBy("_seg")).alias("_later")))
+    within = F.lead(value).over(Window.partitionBy(*keys).orderBy(order))
+    res = _keyed_join(df.withColumn("_next", within), firsts, keys).withColumn(
+        out, F.coalesce(F.col("_next"), F.col("_later")))
+    return res.select(*[c for c in df.columns if c != "_seg"], out)
+
+
 def raw_amount(text: Column) -> Column:
     """Exact base-10 text -> decimal(38,0); raises when it does not fit."""
     return text.cast(RAW)
@@ -50,7 +106,7 @@ def provider_balances(deltas: DataFrame, start: int | None = None, pool: str = "
     if start is not None:
         deltas = deltas.filter(F.col("block") >= start)
     per_block = deltas.groupBy(pool, "provider", "block").agg(F.sum("delta").cast(out_type).alias("delta"))
-    return per_block.withColumn("balance", F.sum("delta").over(running([pool, "provider"])).cast(out_type))
+    return running_sum(per_block, [pool, "provider"], "delta", "balance", out_type=out_type)
 
 
 def supply_series(transfer: DataFrame) -> DataFrame:
@@ -65,8 +121,8 @@ def supply_series(transfer: DataFrame) -> DataFrame:
                  .groupBy("pair_address", F.col("block_number").alias("block"))
                  .agg(F.coalesce(F.sum(F.when(mint, v)), F.lit(0)).cast(RAW).alias("minted"),
                       F.coalesce(F.sum(F.when(burn, v)), F.lit(0)).cast(RAW).alias("burned")))
-    return per_block.withColumn("supply", F.sum(F.col("minted") - F.col("burned"))
-                                .over(running(["pair_address"])).cast(RAW))
+    net = per_block.withColumn("_net", F.col("minted") - F.col("burned"))
+    return running_sum(net, ["pair_address"], "_net", "supply", out_type=RAW).drop("_net")
 
 
 def supply_validation(series: DataFrame) -> DataFrame:
@@ -85,15 +141,15 @@ def pool_cumulative_liquidity(deltas: DataFrame, value: str = "delta", pool: str
                               out_type: str = RAW) -> DataFrame:
     """Net change per (pool, block) and its running total."""
     per_block = deltas.groupBy(pool, "block").agg(F.sum(value).cast(out_type).alias("net"))
-    return per_block.withColumn("cumulative", F.sum("net").over(running([pool])).cast(out_type))
+    return running_sum(per_block, [pool], "net", "cumulative", out_type=out_type)
 
 
 def event_blocks(balances: DataFrame, pool: str = "pair_address") -> DataFrame:
     """Each pool's event blocks numbered 1..n in block order, with n."""
-    blocks = balances.select(pool, "block").distinct()
-    w = Window.partitionBy(pool).orderBy("block")
-    return (blocks.withColumn("ordinal", F.row_number().over(w))
-            .withColumn("n_blocks", F.max("ordinal").over(Window.partitionBy(pool))))
+    blocks = balances.select(pool, "block").distinct().withColumn("_one", F.lit(1))
+    numbered = running_sum(blocks, [pool], "_one", "ordinal", out_type="int").drop("_one")
+    counts = blocks.groupBy(pool).agg(F.count(F.lit(1)).cast("int").alias("n_blocks"))
+    return _keyed_join(numbered, counts, [pool])
 
 
 def pool_totals(balances: DataFrame, pool: str = "pair_address", out_type: str = RAW) -> DataFrame:
@@ -111,12 +167,11 @@ def pool_totals(balances: DataFrame, pool: str = "pair_address", out_type: str =
 
 def _intervals(balances: DataFrame, blocks: DataFrame, pool: str, keep: Column) -> DataFrame:
     """Balance rows with the ordinal interval during which each balance is the latest."""
-    b = balances.join(blocks, [pool, "block"])
-    nxt = F.lead("ordinal").over(Window.partitionBy(pool, "provider").orderBy("block"))
-    # lead is taken before dropping non-positive balances, so a provider who
-    # left does not linger past the block where its balance fell to zero
-    return (b.withColumn("end_ordinal", F.coalesce(nxt - 1, F.col("n_blocks")))
-            .filter(keep))
+    b = next_value(balances.join(blocks, [pool, "block"]), [pool, "provider"], "ordinal", "_next_ordinal")
+    # the next row is taken before dropping non-positive balances, so a provider
+    # who left does not linger past the block where its balance fell to zero
+    return (b.withColumn("end_ordinal", F.coalesce(F.col("_next_ordinal") - 1, F.col("n_blocks")))
+            .drop("_next_ordinal").filter(keep))
 
 
 def provider_panel(balances: DataFrame, pool: str = "pair_address", threshold=0) -> DataFrame:
@@ -174,9 +229,12 @@ def ownership_shares(balances: DataFrame, min_share: float = 0.1, pool: str = "p
 
 def provider_labels(deltas: DataFrame, pool: str = "pair_address") -> DataFrame:
     """Label per (pool, provider): letters in address order within the pool plus the short address."""
-    prov = deltas.select(pool, "provider").distinct()
-    rank = F.row_number().over(Window.partitionBy(pool).orderBy("provider"))
-    return prov.withColumn("provider_label", provider_label(rank, F.col("provider")))
+    prov = deltas.select(pool, "provider").distinct().withColumn("_one", F.lit(1))
+    # ranks are counted per address prefix ("0x" and three hex digits), so a pool
+    # with very many providers is numbered in many tasks; prefixes keep address order
+    ranked = running_sum(prov, [pool], "_one", "_rank", order="provider",
+                         segment=F.substring("provider", 1, 5))
+    return ranked.select(pool, "provider", provider_label(F.col("_rank"), F.col("provider")).alias("provider_label"))
 
 
 def concentration_hhi(shares: DataFrame, pool: str = "pair_address") -> DataFrame:
