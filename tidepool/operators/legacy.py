@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hexwords import ZERO_ADDRESS
+from .liquidity import running_sum
 
 KNOWN_EVENTS = ["AddLiquidity", "RemoveLiquidity", "Transfer", "TokenPurchase", "EthPurchase", "Approval"]
 _ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
@@ -69,13 +70,10 @@ def combined_ledger(book: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def event_time_shares(ledger: DataFrame) -> DataFrame:
     """Share at a provider's own entry blocks against the exchange's signed running total, unclipped."""
-    run = (Window.unboundedPreceding, Window.currentRow)
-    prov = (ledger.groupBy("address", "provider", "block").agg(F.sum("value").alias("d"))
-            .withColumn("balance", F.sum("d").over(Window.partitionBy("address", "provider").orderBy("block")
-                                                    .rowsBetween(*run))))
-    pool = (ledger.groupBy("address", "block").agg(F.sum("value").alias("d"))
-            .withColumn("pool_total", F.sum("d").over(Window.partitionBy("address").orderBy("block")
-                                                       .rowsBetween(*run))))
+    prov = running_sum(ledger.groupBy("address", "provider", "block").agg(F.sum("value").alias("d")),
+                       ["address", "provider"], "d", "balance")
+    pool = running_sum(ledger.groupBy("address", "block").agg(F.sum("value").alias("d")),
+                       ["address"], "d", "pool_total")
     df = prov.join(pool.drop("d"), ["address", "block"])
     share = F.when(F.col("pool_total") != 0, F.col("balance") / F.col("pool_total") * 100.0)
     return df.select("address", "provider", "block", "balance", "pool_total", share.alias("share"))
@@ -96,9 +94,8 @@ def liquidity_matrix(book: DataFrame, n: int = 3) -> DataFrame:
     per = rows.groupBy("i", "block").agg(F.sum("eth_amount").alias("delta"))
     blocks = rows.select("block").distinct()
     grid = blocks.select("block", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("i"))
-    g = (grid.join(per, ["i", "block"], "left").withColumn("delta", F.coalesce("delta", F.lit(0.0)))
-         .withColumn("liquidity", F.sum("delta").over(Window.partitionBy("i").orderBy("block")
-                                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    g = running_sum(grid.join(per, ["i", "block"], "left").withColumn("delta", F.coalesce("delta", F.lit(0.0))),
+                    ["i"], "delta", "liquidity")
     wide = g.groupBy("block").pivot("i", list(range(1, n + 1))).agg(F.first("delta").alias("delta"),
                                                                    F.first("liquidity").alias("liquidity"))
     cols = ["block"]

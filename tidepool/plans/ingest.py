@@ -18,6 +18,9 @@ from .store import TableStore
 from .warehouse import Warehouse
 
 EVENT_TABLES = R.POOL_TABLES + R.PAIR_TABLES + R.FACTORY_TABLES
+SWAP_COLUMNS = ["transaction_hash", "log_index", "block_number", "pair_address", "sender", "recipient",
+                "amount0_raw", "amount1_raw", "amount0", "amount1", "abs_amount0", "abs_amount1",
+                "sqrt_price_x96", "liquidity", "tick", "price_token0_token1"]
 STORED_COLUMNS = ["event_table", "transaction_hash", "log_index", "block_number", "pair_address"]
 
 
@@ -175,12 +178,14 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
 def route_v3_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pool design's seven tables; returns the swap table (written first when ``out_dir`` is given)."""
     w = Warehouse.open(spark, data_dir)
+    swaps = w.table("pool_swap")
     if out_dir is not None:
         store = TableStore(spark, out_dir)
         for name in R.POOL_TABLES:
             store.append_new(name, w.table(name), ["transaction_hash", "log_index"])
-        return store.read("pool_swap").drop("batch_id", "block_bucket")
-    return w.table("pool_swap")
+        swaps = store.read("pool_swap")
+    # the routed swap columns; symbols and block times are filled by the enrichment jobs
+    return swaps.select(*SWAP_COLUMNS)
 
 
 def route_v2_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -266,7 +271,7 @@ def filter_events(spark: SparkSession, data_dir: str, pools: DataFrame | list[st
         out = out.filter(F.col("block_number") >= start)
     if end is not None:
         out = out.filter(F.col("block_number") <= end)
-    return out
+    return out.select("transaction_hash", "log_index", "block_number", "pair_address", "event")
 
 
 def recent_events(spark: SparkSession, data_dir: str, hours: float = 1) -> DataFrame:
