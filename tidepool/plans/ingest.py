@@ -63,6 +63,28 @@ def abi_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.abi_catalog(Warehouse.open(spark, data_dir).raw.contract_abis)
 
 
+# Reference SQL (DuckDB, raw tables as views) for abi_catalog.
+ABI_CATALOG_SQL = """
+WITH t AS (
+  SELECT lower(contract_address) AS contract_address, abi_json,
+         CASE WHEN abi_json IS NOT NULL AND json_valid(abi_json) THEN json_type(abi_json) = 'ARRAY' ELSE false END
+           AS readable
+  FROM contract_abis
+), s AS (
+  SELECT contract_address, abi_json, readable,
+         CASE WHEN readable THEN json_array_length(abi_json) > 0 ELSE false END AS verified
+  FROM t
+)
+SELECT contract_address, readable, verified,
+       CASE WHEN readable
+            THEN CAST(len(list_filter(json_extract_string(abi_json, '$[*].type'), lambda x: x = 'event')) AS INTEGER)
+            ELSE 0 END AS n_events,
+       CASE WHEN readable THEN CAST(octet_length(encode(abi_json)) AS BIGINT) ELSE 0 END AS file_size,
+       verified AS stored
+FROM s
+"""
+
+
 def discover_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).registry
 

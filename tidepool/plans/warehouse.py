@@ -17,6 +17,8 @@ from ..sources.tables import ChainData, input_fingerprint
 
 # The raw tables that the staged factory and event tables are built from.
 _STAGED_INPUTS = ("chain_logs", "metadata_calls")
+# Folders whose warehouses one application keeps open at a time.
+_MAX_OPEN = 8
 
 
 class Warehouse:
@@ -34,9 +36,12 @@ class Warehouse:
         warehouse and nothing stale is read.
         """
         key = (spark.sparkContext.applicationId, data_dir, input_fingerprint(spark, data_dir, _STAGED_INPUTS))
-        found = cls._open.get(key)
+        found = cls._open.pop(key, None)
         if found is None:
-            found = cls._open[key] = cls(spark, data_dir)
+            found = cls(spark, data_dir)
+        cls._open[key] = found  # most recently used last
+        while len(cls._open) > _MAX_OPEN:
+            cls._open.pop(next(iter(cls._open)))
         return found
 
     def __init__(self, spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
