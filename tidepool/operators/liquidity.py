@@ -287,10 +287,10 @@ def ownership_snapshot(shares: DataFrame, pool: str = "pair_address") -> DataFra
 
 def share_change(shares: DataFrame, pool: str = "pair_address") -> DataFrame:
     """Providers at the latest block with their share then and at the previous event block (0 if none)."""
-    blocks = shares.select(pool, "block").distinct()
-    ranked = blocks.withColumn("r", F.row_number().over(Window.partitionBy(pool).orderBy(F.desc("block"))))
-    last = ranked.filter("r = 1").select(pool, F.col("block").alias("L"))
-    prev = ranked.filter("r = 2").select(pool, F.col("block").alias("P"))
+    # latest and previous block per pool as grouped maxima (partial per task), not a window over all blocks
+    last = shares.groupBy(pool).agg(F.max("block").alias("L"))
+    prev = (shares.join(last, pool).filter(F.col("block") < F.col("L"))
+            .groupBy(pool).agg(F.max("block").alias("P")))
     now = shares.join(last, pool).filter(F.col("block") == F.col("L")).join(prev, pool, "left")
     before = shares.select(pool, "provider", F.col("block").alias("P"), F.col("share_pct").alias("share_before"))
     return (now.join(before, [pool, "provider", "P"], "left")
@@ -307,8 +307,7 @@ def floored_balances(balances: DataFrame, pool: str = "pair_address") -> DataFra
     df = balances.withColumn("floored", (F.col("balance") - F.least(F.lit(0), F.min("balance").over(w))).cast(RAW))
     prev = F.lag("floored").over(Window.partitionBy(pool, "provider").orderBy("block"))
     df = df.withColumn("chg", F.col("floored") - F.coalesce(prev, F.lit(0)))
-    totals = (df.groupBy(pool, "block").agg(F.sum("chg").alias("chg"))
-              .withColumn("total", F.sum("chg").over(running([pool]))).drop("chg"))
+    totals = running_sum(df.groupBy(pool, "block").agg(F.sum("chg").alias("chg")), [pool], "chg", "total").drop("chg")
     return (df.drop("chg").join(totals, [pool, "block"])
             .select(pool, "provider", "block", "floored",
                     F.when(F.col("total") != 0, F.col("floored").cast("double") / F.col("total").cast("double")
