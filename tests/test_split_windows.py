@@ -67,3 +67,26 @@ def test_labels_rank_in_address_order(spark):
     letters += [chr(65 + i) + chr(65 + j) for i in range(26) for j in range(26)]
     for i, p in enumerate(providers):
         assert got[p] == f"Provider {letters[i]} ({p[:6]}...{p[-4:]})"
+
+
+def test_liquidity_at_block_matches_brute_force(spark, monkeypatch):
+    """Made-up running totals and probes before, on, between and after events, over many small spans."""
+    rng = random.Random(11)
+    series, probes = [], []
+    for pool in ["hot", "cold"]:
+        blocks = sorted(rng.sample(range(100, 3_000), 300 if pool == "hot" else 3))
+        total = 0
+        for b in blocks:
+            total += rng.randint(-50, 100)
+            series.append((pool, b, Decimal(total)))
+        probes += [(pool, b) for b in [0, 99, blocks[0], blocks[-1], 5_000] + rng.sample(range(0, 3_100), 60)]
+    monkeypatch.setattr(L, "SPAN", 37)
+    s = spark.createDataFrame(series, "pair_address string, block long, cumulative decimal(38,0)")
+    p = spark.createDataFrame(probes, "pair_address string, probe_block long")
+    got = sorted((r.pair_address, r.probe_block, int(r.liquidity)) for r in L.liquidity_at_block(s, p).collect())
+
+    def asof(pool, probe):
+        before = [v for q, b, v in series if q == pool and b <= probe]
+        return int(before[-1]) if before else 0
+
+    assert got == sorted((q, b, asof(q, b)) for q, b in probes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hexwords import ZERO_ADDRESS
-from .liquidity import running_sum
+from .liquidity import forward_fill, running_sum
 
 KNOWN_EVENTS = ["AddLiquidity", "RemoveLiquidity", "Transfer", "TokenPurchase", "EthPurchase", "Approval"]
 _ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
@@ -105,24 +105,6 @@ def liquidity_matrix(book: DataFrame, n: int = 3) -> DataFrame:
     return wide.select(*cols)
 
 
-def forward_fill(df: DataFrame, part: list[str], order: list[str], value: str, bucket: str) -> DataFrame:
-    """Replace nulls in ``value`` with the last non-null before them in ``order`` within ``part``.
-
-    Two phases so that no single window holds a whole partition: the fill runs
-    within (part, bucket) groups, and each group's missing start comes from
-    the last non-null value of earlier buckets, found on one small row per group.
-    """
-    run = (Window.unboundedPreceding, Window.currentRow)
-    w_in = Window.partitionBy(*part, bucket).orderBy(*order).rowsBetween(*run)
-    df = df.withColumn("_local", F.last(value, ignorenulls=True).over(w_in))
-    ends = (df.groupBy(*part, bucket)
-            .agg(F.max_by("_local", F.struct(*order)).alias("_end")))
-    w_b = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.withColumn("_carry", F.last("_end", ignorenulls=True).over(w_b)).drop("_end")
-    return (df.join(carry, part + [bucket], "left")
-            .withColumn(value, F.coalesce("_local", "_carry")).drop("_local", "_carry"))
-
-
 def neighborhood_fill(ledger: DataFrame, step: int = 100, bucket_blocks: int = 10_000) -> DataFrame:
     """Copy each row to blocks -step..+step around it (null before it), forward-fill per exchange, then 0.
 

@@ -314,18 +314,38 @@ def floored_balances(balances: DataFrame, pool: str = "pair_address") -> DataFra
                            * 100.0).alias("share")))
 
 
+def forward_fill(df: DataFrame, part: list[str], order: list[str], value: str, bucket: str) -> DataFrame:
+    """Replace nulls in ``value`` with the last non-null before them in ``order`` within ``part``.
+
+    Two phases so that no single window holds a whole partition: the fill runs
+    within (part, bucket) groups, and each group's missing start comes from
+    the last non-null value of earlier buckets, found on one small row per group.
+    """
+    run = (Window.unboundedPreceding, Window.currentRow)
+    w_in = Window.partitionBy(*part, bucket).orderBy(*order).rowsBetween(*run)
+    df = df.withColumn("_local", F.last(value, ignorenulls=True).over(w_in))
+    ends = (df.groupBy(*part, bucket)
+            .agg(F.max_by("_local", F.struct(*order)).alias("_end")))
+    w_b = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.withColumn("_carry", F.last("_end", ignorenulls=True).over(w_b)).drop("_end")
+    return (df.join(carry, part + [bucket], "left")
+            .withColumn(value, F.coalesce("_local", "_carry")).drop("_local", "_carry"))
+
+
 def liquidity_at_block(series: DataFrame, probes: DataFrame, pool: str = "pair_address") -> DataFrame:
     """Backward as-of join: the running value at the pool's last event block <= probe, 0 before the first.
 
     ``series``: (pool, block, cumulative); ``probes``: (pool, probe_block).
-    Probes and events are interleaved in one block-ordered window per pool.
+    Probes and events are interleaved in block order (an event before a probe
+    of the same block) and each probe takes the last event value before it,
+    filled per span of blocks with ``forward_fill``.
     """
     ev = series.select(pool, "block", F.col("cumulative").alias("v"), F.lit(0).alias("is_probe"))
     pr = probes.select(pool, F.col("probe_block").alias("block"), F.lit(None).cast(series.schema["cumulative"]
                                                                                    .dataType).alias("v"),
                        F.lit(1).alias("is_probe"))
-    w = Window.partitionBy(pool).orderBy("block", "is_probe").rowsBetween(*_UNBOUNDED)
-    both = ev.unionByName(pr).withColumn("asof", F.last("v", ignorenulls=True).over(w))
+    both = ev.unionByName(pr).withColumn("_bkt", F.floor(F.col("block") / F.lit(SPAN)))
+    both = forward_fill(both.withColumn("asof", F.col("v")), [pool], ["block", "is_probe"], "asof", "_bkt")
     return (both.filter(F.col("is_probe") == 1)
             .select(pool, F.col("block").alias("probe_block"),
                     F.coalesce("asof", F.lit(0)).cast(series.schema["cumulative"].dataType).alias("liquidity")))
