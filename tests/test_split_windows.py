@@ -90,3 +90,24 @@ def test_liquidity_at_block_matches_brute_force(spark, monkeypatch):
         return int(before[-1]) if before else 0
 
     assert got == sorted((q, b, asof(q, b)) for q, b in probes)
+
+
+@pytest.fixture(scope="module")
+def gappy(ledger):
+    """The ledger with about a fifth of the values blanked, so span edges can hold nulls."""
+    return ledger.withColumn("delta", F.when(F.xxhash64("block", "pool", "provider") % 5 == 0, None)
+                             .otherwise(F.col("delta")))
+
+
+@pytest.mark.parametrize("span", [1, 7, 250, 10**12])
+def test_neighbours_and_min_match_windows(gappy, span):
+    w = Window.partitionBy("pool", "provider").orderBy("block")
+    cols = ["pool", "provider", "block", "out"]
+    cases = [
+        (L.next_value(gappy, ["pool", "provider"], "delta", "out", span=span), F.lead("delta").over(w)),
+        (L.previous_value(gappy, ["pool", "provider"], "delta", "out", span=span), F.lag("delta").over(w)),
+        (L.running_min(gappy, ["pool", "provider"], "delta", "out", span=span),
+         F.min("delta").over(L.running(["pool", "provider"]))),
+    ]
+    for got, want in cases:
+        assert _as_set(got, cols) == _as_set(gappy.withColumn("out", want), cols)

@@ -71,13 +71,43 @@ def next_value(df: DataFrame, part: list[str], value: str, out: str, order: str
     from a window over (key, span); the last row of a span takes the first
     value of the key's next non-empty span.
     """
+    return _neighbour(df, part, value, out, order, span, following=True)
+
+
+def previous_value(df: DataFrame, part: list[str], value: str, out: str, order: str = "block",
+                   span: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``part`` in ``order`` (null on the first row)."""
+    return _neighbour(df, part, value, out, order, span, following=False)
+
+
+def _neighbour(df: DataFrame, part: list[str], value: str, out: str, order: str, span: int | None,
+               following: bool) -> DataFrame:
     df = df.withColumn("_seg", F.floor(F.col(order) / F.lit(span or SPAN)))
     keys = [*part, "_seg"]
-    firsts = (df.groupBy(*keys).agg(F.min_by(value, order).alias("_first"))
-              .select(*keys, F.lead("_first").over(Window.partitionBy(*part).orderBy("_seg")).alias("_later")))
-    within = F.lead(value).over(Window.partitionBy(*keys).orderBy(order))
-    res = _keyed_join(df.withColumn("_next", within), firsts, keys).withColumn(
-        out, F.coalesce(F.col("_next"), F.col("_later")))
+    shift = F.lead if following else F.lag
+    # the edge row of a span, next to the neighbouring span: its first row (going forward) or last row
+    edge = F.min_by(value, order) if following else F.max_by(value, order)
+    edges = (df.groupBy(*keys).agg(edge.alias("_edge"))
+             .select(*keys, shift("_edge").over(Window.partitionBy(*part).orderBy("_seg")).alias("_across")))
+    in_span = Window.partitionBy(*keys).orderBy(order)
+    df2 = df.withColumn("_inside", shift(value).over(in_span)).withColumn("_at_edge", shift(order).over(in_span).isNull())
+    res = _keyed_join(df2, edges, keys).withColumn(
+        out, F.when(F.col("_at_edge"), F.col("_across")).otherwise(F.col("_inside")))
+    return res.select(*[c for c in df.columns if c != "_seg"], out)
+
+
+def running_min(df: DataFrame, part: list[str], value: str, out: str, order: str = "block",
+                span: int | None = None) -> DataFrame:
+    """Add ``out``: the running minimum of ``value`` per ``part`` in ``order``, split by block span like ``running_sum``."""
+    df = df.withColumn("_seg", F.floor(F.col(order) / F.lit(span or SPAN)))
+    keys = [*part, "_seg"]
+    earlier = Window.partitionBy(*part).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(*keys).agg(F.min(value).alias("_seg_min"))
+               .select(*keys, F.min("_seg_min").over(earlier).alias("_before")))
+    within = F.min(value).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(*_UNBOUNDED))
+    # least() skips nulls: no earlier span, or none with a value, leaves the span's own minimum
+    res = _keyed_join(df.withColumn("_within", within), offsets, keys).withColumn(
+        out, F.least(F.col("_before"), F.col("_within")))
     return res.select(*[c for c in df.columns if c != "_seg"], out)
 
 
@@ -303,10 +333,10 @@ def floored_balances(balances: DataFrame, pool: str = "pair_address") -> DataFra
 
     With S the running sum, the floored balance is S - min(0, running min of S).
     """
-    w = running([pool, "provider"])
-    df = balances.withColumn("floored", (F.col("balance") - F.least(F.lit(0), F.min("balance").over(w))).cast(RAW))
-    prev = F.lag("floored").over(Window.partitionBy(pool, "provider").orderBy("block"))
-    df = df.withColumn("chg", F.col("floored") - F.coalesce(prev, F.lit(0)))
+    df = running_min(balances, [pool, "provider"], "balance", "_low")
+    df = df.withColumn("floored", (F.col("balance") - F.least(F.lit(0), F.col("_low"))).cast(RAW)).drop("_low")
+    df = previous_value(df, [pool, "provider"], "floored", "_prev")
+    df = df.withColumn("chg", F.col("floored") - F.coalesce(F.col("_prev"), F.lit(0))).drop("_prev")
     totals = running_sum(df.groupBy(pool, "block").agg(F.sum("chg").alias("chg")), [pool], "chg", "total").drop("chg")
     return (df.drop("chg").join(totals, [pool, "block"])
             .select(pool, "provider", "block", "floored",
