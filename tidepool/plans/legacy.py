@@ -13,6 +13,26 @@ from ..sources import jsonl
 from ..sources.tables import ChainData
 from .store import TableStore
 
+# Census of the crawl in DuckDB SQL: object lines with a block number, one count per distinct
+# (transaction, lower-cased contract, event, args), providers of AddLiquidity, events of other kinds.
+V1_EVENT_CENSUS_SQL = """
+WITH objects AS (
+  SELECT trim(line)::JSON AS j
+  FROM v1_event_lines
+  WHERE trim(line) <> '' AND json_valid(trim(line)) AND json_type(trim(line)::JSON) = 'OBJECT'
+), events AS (
+  SELECT DISTINCT j->>'transactionHash' AS tx, lower(j->>'address') AS address, j->>'event' AS event,
+         json(j->'args') AS args
+  FROM objects
+  WHERE j->>'blockNumber' IS NOT NULL
+)
+SELECT count(*) AS events,
+       count(DISTINCT CASE WHEN event = 'AddLiquidity' THEN lower(args->>'provider') END) AS adding_providers,
+       count(*) FILTER (WHERE event IS NULL OR event NOT IN
+         ('AddLiquidity', 'RemoveLiquidity', 'Transfer', 'TokenPurchase', 'EthPurchase', 'Approval')) AS other_events
+FROM events
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
