@@ -13,24 +13,54 @@ from ..sources import jsonl
 from ..sources.tables import ChainData
 from .store import TableStore
 
-# Census of the crawl in DuckDB SQL: object lines with a block number, one count per distinct
-# (transaction, lower-cased contract, event, args), providers of AddLiquidity, events of other kinds.
-V1_EVENT_CENSUS_SQL = """
+# The crawl's distinct events in DuckDB SQL (a common table named crawl): object lines with a block number,
+# one row per (transaction, lower-cased contract, event, args), at the smallest block they were read at.
+CRAWL_EVENTS_SQL = """
 WITH objects AS (
   SELECT trim(line)::JSON AS j
   FROM v1_event_lines
   WHERE trim(line) <> '' AND json_valid(trim(line)) AND json_type(trim(line)::JSON) = 'OBJECT'
-), events AS (
-  SELECT DISTINCT j->>'transactionHash' AS tx, lower(j->>'address') AS address, j->>'event' AS event,
-         json(j->'args') AS args
+), crawl AS (
+  SELECT j->>'transactionHash' AS transaction_hash, lower(j->>'address') AS address, j->>'event' AS event,
+         json(j->'args') AS args, min((j->>'blockNumber')::BIGINT) AS block
   FROM objects
   WHERE j->>'blockNumber' IS NOT NULL
-)
+  GROUP BY ALL
+)"""
+
+# Census of the crawl: distinct events, providers of AddLiquidity, events of other kinds.
+V1_EVENT_CENSUS_SQL = CRAWL_EVENTS_SQL + """
 SELECT count(*) AS events,
        count(DISTINCT CASE WHEN event = 'AddLiquidity' THEN lower(args->>'provider') END) AS adding_providers,
        count(*) FILTER (WHERE event IS NULL OR event NOT IN
          ('AddLiquidity', 'RemoveLiquidity', 'Transfer', 'TokenPurchase', 'EthPurchase', 'Approval')) AS other_events
-FROM events
+FROM crawl
+"""
+
+# Liquidity book: additions positive, removals negative, amounts in units of 10^18.
+V1_LIQUIDITY_BOOK_SQL = CRAWL_EVENTS_SQL + """
+SELECT transaction_hash, block, address, event, lower(args->>'provider') AS provider,
+       (CASE WHEN event = 'AddLiquidity' THEN 1.0 ELSE -1.0 END)
+         * (TRY_CAST(args->>'token_amount' AS DOUBLE) / 1e18) AS token_amount,
+       (CASE WHEN event = 'AddLiquidity' THEN 1.0 ELSE -1.0 END)
+         * (TRY_CAST(args->>'eth_amount' AS DOUBLE) / 1e18) AS eth_amount
+FROM crawl
+WHERE event IN ('AddLiquidity', 'RemoveLiquidity')
+"""
+
+# Share ledger: a mint credits the receiver, a burn debits the sender, in units of 10^18.
+V1_SHARE_LEDGER_SQL = CRAWL_EVENTS_SQL + """
+, transfers AS (
+  SELECT transaction_hash, block, address, lower(args->>'_from') AS from_addr, lower(args->>'_to') AS to_addr,
+         TRY_CAST(args->>'_value' AS DOUBLE) / 1e18 AS v
+  FROM crawl
+  WHERE event = 'Transfer'
+)
+SELECT transaction_hash, block, address, to_addr AS provider, v AS value
+FROM transfers WHERE from_addr = '0x0000000000000000000000000000000000000000'
+UNION ALL
+SELECT transaction_hash, block, address, from_addr AS provider, -v AS value
+FROM transfers WHERE to_addr = '0x0000000000000000000000000000000000000000'
 """
 
 
