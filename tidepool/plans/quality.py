@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators import route as R
 from .warehouse import Warehouse
@@ -96,6 +97,31 @@ def coverage_ledger(w: Warehouse, start: int = SPAN_START_BLOCK, chunk: int = CH
                     F.coalesce("events_found", F.lit(0)).cast("long").alias("events_found")))
 
 
+
+def empty_runs(ledger: DataFrame) -> DataFrame:
+    """Runs of consecutive chunks without events that lie between two chunks with events, per pool.
+
+    Only chunks with events enter the window, and a pool has at most
+    (chain length / chunk size) of them, so a busy pool does not widen it.
+    A run spans from the block after one active chunk to the block before the
+    next; ``empty_chunks`` counts the chunks in it.
+    """
+    active = ledger.filter(F.col("events_found") > 0).select("pair_address", "start_block", "end_block")
+    order = Window.partitionBy("pair_address").orderBy("start_block")
+    size = F.col("end_block") - F.col("start_block") + 1
+    return (active.select("pair_address", "end_block", size.alias("size"),
+                          F.lead("start_block").over(order).alias("next_start"))
+            .filter(F.col("next_start") > F.col("end_block") + 1)
+            .select("pair_address", (F.col("end_block") + 1).alias("gap_start"),
+                    (F.col("next_start") - 1).alias("gap_end"),
+                    ((F.col("next_start") - F.col("end_block") - 1) / F.col("size")).cast("long").alias("empty_chunks")))
+
+
+def pool_event_gaps(spark: SparkSession, data_dir: str, start: int = SPAN_START_BLOCK,
+                    chunk: int = CHUNK_BLOCKS) -> DataFrame:
+    """Stretches of empty chunks between active chunks of each pool, where a rescan is worth aiming."""
+    return empty_runs(coverage_ledger(Warehouse.open(spark, data_dir), start, chunk))
+
 def merge_coverage(ledger: DataFrame, scans: DataFrame) -> DataFrame:
     """New coverage rows replace the ledger's rows of the same range; other rows stay, repeats collapsed."""
     keys = ["pair_address", "start_block", "end_block"]
