@@ -147,28 +147,30 @@ def route_batch(w: Warehouse) -> DataFrame:
     return stage(w.spark, w.assigned.select(*STAGE_COLUMNS), "routed-batch")
 
 
-def store_routed(staged: DataFrame, store: TableStore) -> dict[str, int]:
+def store_routed(staged: DataFrame, store: TableStore, count: bool = True) -> dict[str, int | None]:
     """Append staged rows to their event tables and the rest to ``quarantine``; rows added per table.
 
     Every append is an anti-join on the log key, so replaying the same logs
     adds nothing, and a key first set aside can still be stored when a
-    decodable copy arrives later.
+    decodable copy arrives later.  ``count=False`` skips counting what each
+    append added (the counts are then None).
     """
     stored = staged.filter(F.col("event_table").isNotNull())
     added = {}
     for name in EVENT_TABLES:
         added[name] = store.append_new(name, R.event_table(stored, name), ["transaction_hash", "log_index"],
-                                       unique=True)
+                                       unique=True, count=count)
     rejected = (staged.filter(F.col("event_table").isNull())
                 .select("transaction_hash", "log_index", "block_number", "address", "topics", "data",
                         R.quarantine_reason().alias("reason")))
-    added["quarantine"] = store.append_new("quarantine", rejected, ["transaction_hash", "log_index"], unique=True)
+    added["quarantine"] = store.append_new("quarantine", rejected, ["transaction_hash", "log_index"], unique=True,
+                                           count=count)
     return added
 
 
-def ingest_into(w: Warehouse, store: TableStore) -> dict[str, int]:
+def ingest_into(w: Warehouse, store: TableStore, count: bool = True) -> dict[str, int | None]:
     """Route the warehouse's logs into the store's event tables; returns rows added per table."""
-    return store_routed(route_batch(w), store)
+    return store_routed(route_batch(w), store, count)
 
 
 def read_stored(store: TableStore) -> DataFrame:
@@ -192,7 +194,7 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
     from .quality import coverage_ledger
     w = Warehouse.open(spark, data_dir)
     store = TableStore(spark, store_dir or scratch_dir(spark, "event-store"))
-    ingest_into(w, store)
+    ingest_into(w, store, count=False)
     store.replace("coverage", coverage_ledger(w))
     return read_stored(store)
 

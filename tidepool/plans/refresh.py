@@ -161,7 +161,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, blocks: in
     head = chain_head(Warehouse.open(spark, data_dir))
     start = head - blocks + 1
     w = windowed_warehouse(spark, data_dir, store, start, head)
-    ingest_into(w, store)
+    ingest_into(w, store, count=False)
     meta, _ = refresh_metadata(w, store)
 
     in_window = None

@@ -41,11 +41,12 @@ class TableStore:
             return None
 
     def append_new(self, name: str, batch: DataFrame, keys: list[str], order: list[str] | None = None,
-                   block_col: str | None = "block_number", unique: bool = False) -> int:
+                   block_col: str | None = "block_number", unique: bool = False, count: bool = True) -> int | None:
         """Append rows whose key is not stored yet; returns how many were added (0 for a replay).
 
         ``unique`` says the batch already has one row per key, which saves the
-        in-batch de-duplication shuffle.
+        in-batch de-duplication shuffle.  With ``count=False`` the read-back
+        count job is skipped and None is returned.
         """
         batch_id = uuid.uuid4().hex
         if block_col is not None and "block_bucket" not in batch.columns:
@@ -58,6 +59,8 @@ class TableStore:
         if block_col is not None:
             writer = writer.partitionBy("block_bucket")
         writer.parquet(self.path(name))
+        if not count:
+            return None
         written = self.read(name)
         # batch_id is constant per file, so the filter skips every older file by its statistics
         return 0 if written is None else written.filter(F.col("batch_id") == batch_id).count()
