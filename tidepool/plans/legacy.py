@@ -38,7 +38,7 @@ FROM crawl
 """
 
 # Liquidity book: additions positive, removals negative, amounts in units of 10^18.
-V1_LIQUIDITY_BOOK_SQL = CRAWL_EVENTS_SQL + """
+_BOOK_SELECT = """
 SELECT transaction_hash, block, address, event, lower(args->>'provider') AS provider,
        (CASE WHEN event = 'AddLiquidity' THEN 1.0 ELSE -1.0 END)
          * (TRY_CAST(args->>'token_amount' AS DOUBLE) / 1e18) AS token_amount,
@@ -49,13 +49,14 @@ WHERE event IN ('AddLiquidity', 'RemoveLiquidity')
 """
 
 # Share ledger: a mint credits the receiver, a burn debits the sender, in units of 10^18.
-V1_SHARE_LEDGER_SQL = CRAWL_EVENTS_SQL + """
+_TRANSFERS_CTE = """
 , transfers AS (
   SELECT transaction_hash, block, address, lower(args->>'_from') AS from_addr, lower(args->>'_to') AS to_addr,
          TRY_CAST(args->>'_value' AS DOUBLE) / 1e18 AS v
   FROM crawl
   WHERE event = 'Transfer'
-)
+)"""
+_LEDGER_SELECT = """
 SELECT transaction_hash, block, address, to_addr AS provider, v AS value
 FROM transfers WHERE from_addr = '0x0000000000000000000000000000000000000000'
 UNION ALL
@@ -63,6 +64,21 @@ SELECT transaction_hash, block, address, from_addr AS provider, -v AS value
 FROM transfers WHERE to_addr = '0x0000000000000000000000000000000000000000'
 """
 
+V1_LIQUIDITY_BOOK_SQL = CRAWL_EVENTS_SQL + _BOOK_SELECT
+V1_SHARE_LEDGER_SQL = CRAWL_EVENTS_SQL + _TRANSFERS_CTE + _LEDGER_SELECT
+
+# Book and ledger stacked by column name; amounts a side lacks are 0, ledger rows have event Transfer.
+V1_COMBINED_LEDGER_SQL = CRAWL_EVENTS_SQL + _TRANSFERS_CTE + f"""
+, book AS ({_BOOK_SELECT}), ledger AS ({_LEDGER_SELECT})
+SELECT 'liquidity_book' AS source, transaction_hash, block, address, event, provider, token_amount, eth_amount,
+       0.0::DOUBLE AS value
+FROM book
+UNION ALL
+SELECT 'share_ledger' AS source, transaction_hash, block, address, 'Transfer' AS event, provider,
+       0.0::DOUBLE AS token_amount, 0.0::DOUBLE AS eth_amount, value
+FROM ledger
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
