@@ -79,6 +79,18 @@ SELECT 'share_ledger' AS source, transaction_hash, block, address, 'Transfer' AS
 FROM ledger
 """
 
+# Per block and exchange: each provider's summed share delta, as a map.
+PROVIDER_DELTA_MAP_SQL = CRAWL_EVENTS_SQL + _TRANSFERS_CTE + f"""
+, ledger AS ({_LEDGER_SELECT}), per_provider AS (
+  SELECT block, address, provider, sum(value) AS delta
+  FROM ledger
+  GROUP BY ALL
+)
+SELECT block, address, map_from_entries(list((provider, delta))) AS deltas
+FROM per_provider
+GROUP BY ALL
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
