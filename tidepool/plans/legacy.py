@@ -91,6 +91,20 @@ FROM per_provider
 GROUP BY ALL
 """
 
+# Every object line with a block number, repeats kept; args as a map from each key to its text.
+READ_EVENT_JSONL_SQL = """
+WITH objects AS (
+  SELECT file_name, trim(line)::JSON AS j
+  FROM v1_event_lines
+  WHERE trim(line) <> '' AND json_valid(trim(line)) AND json_type(trim(line)::JSON) = 'OBJECT'
+)
+SELECT file_name, j->>'transactionHash' AS transaction_hash, (j->>'blockNumber')::BIGINT AS block_number,
+       j->>'address' AS address, j->>'data' AS data, j->>'event' AS event,
+       (SELECT map_from_entries(list((k, j->'args'->>k))) FROM unnest(json_keys(j->'args')) AS u(k)) AS args
+FROM objects
+WHERE j->>'blockNumber' IS NOT NULL
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
