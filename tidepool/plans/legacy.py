@@ -105,6 +105,27 @@ FROM objects
 WHERE j->>'blockNumber' IS NOT NULL
 """
 
+# The ingested crawl: distinct (transaction, lower-cased contract, event, args) at their smallest block, with
+# address-valued arguments lower-cased before comparing.
+V1_CRAWL_INGEST_SQL = """
+WITH objects AS (
+  SELECT trim(line)::JSON AS j
+  FROM v1_event_lines
+  WHERE trim(line) <> '' AND json_valid(trim(line)) AND json_type(trim(line)::JSON) = 'OBJECT'
+), events AS (
+  SELECT j->>'transactionHash' AS transaction_hash, (j->>'blockNumber')::BIGINT AS block_number,
+         lower(j->>'address') AS address, j->>'event' AS event,
+         (SELECT map_from_entries(list((k, CASE WHEN regexp_full_match(j->'args'->>k, '0[xX][0-9a-fA-F]{40}')
+                                                THEN lower(j->'args'->>k) ELSE j->'args'->>k END) ORDER BY k))
+          FROM unnest(json_keys(j->'args')) AS u(k)) AS args
+  FROM objects
+  WHERE j->>'blockNumber' IS NOT NULL
+)
+SELECT transaction_hash, min(block_number) AS block_number, address, event, args
+FROM events
+GROUP BY transaction_hash, address, event, args
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
