@@ -126,6 +126,12 @@ FROM events
 GROUP BY transaction_hash, address, event, args
 """
 
+# Written lines parsed back: the same rows as the reader, as a multiset.
+WRITE_EVENT_JSONL_SQL = f"""
+SELECT transaction_hash, block_number, address, event, args
+FROM ({READ_EVENT_JSONL_SQL})
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
