@@ -132,6 +132,21 @@ SELECT transaction_hash, block_number, address, event, args
 FROM ({READ_EVENT_JSONL_SQL})
 """
 
+# Each ledger row copied to the 100 blocks on either side (null before it), forward-filled per exchange in
+# (block, source block, provider, transaction) order, then 0.
+NEIGHBORHOOD_FILL_SQL = CRAWL_EVENTS_SQL + _TRANSFERS_CTE + f"""
+, ledger AS ({_LEDGER_SELECT}), copies AS (
+  SELECT address, block + o AS block, block AS source_block, provider, transaction_hash,
+         CASE WHEN o >= 0 THEN value END AS value
+  FROM ledger, range(-100, 101) AS offsets(o)
+)
+SELECT address, block, source_block, provider, transaction_hash,
+       coalesce(last_value(value IGNORE NULLS) OVER (
+         PARTITION BY address ORDER BY block, source_block, provider, transaction_hash
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS value
+FROM copies
+"""
+
 
 def _lines(spark, data_dir) -> DataFrame:
     return ChainData(spark, data_dir).v1_event_lines
