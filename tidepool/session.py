@@ -7,8 +7,9 @@ sizing to the deployment.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,40 +26,20 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a
-    local test session) does it create a fresh folder and register it.
+    Uses the cluster's ``spark.checkpoint.dir``.  Where that is unset, a local
+    session gets a fresh folder; on a cluster, where a machine-local folder
+    would lose data, it is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not d:
-        d = tempfile.mkdtemp(prefix="tidepool-ckpt-")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        d = "file://" + tempfile.mkdtemp(prefix="tidepool-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     return d
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique sub-folder of the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in base:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs, UI off."""
-    spark = (SparkSession.builder.master(f"local[{cores}]")
-             .appName("tidepool")
-             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-             .config("spark.ui.enabled", "false")
-             .config("spark.ui.showConsoleProgress", "false")
-             .config("spark.driver.memory", "8g")
-             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-             .getOrCreate())
-    spark.sparkContext.setLogLevel("ERROR")
-    return configure(spark)
+    """Path of a new, unique sub-folder of the shared checkpoint folder; Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
