@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -29,13 +30,17 @@ class ChunkEncoder:
         if len(self.known) > KEPT_CHUNKS:
             self.forget()
         parts = [self.split(t) for t in texts]
-        chunks = [c for p in parts for c in p]
-        if new := list({c: None for c in chunks if c not in self.known}):
+        chunks = list(chain.from_iterable(parts))
+        at = list(map(self.known.get, chunks))
+        if missing := [i for i, k in enumerate(at) if k is None]:
+            new = list(dict.fromkeys(chunks[i] for i in missing))
             ids, counts = self.encode(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+            for i in missing:
+                at[i] = self.known[chunks[i]]
+        at = np.array(at, np.int64)
         start, count = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
