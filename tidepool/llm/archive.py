@@ -17,9 +17,12 @@ repeated task leaves no second copy; it also ends each file with a line feed.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ..session import scratch_dir
 from .chunks import ChunkEncoder
@@ -47,12 +50,31 @@ def _words(text: str) -> list[str]:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> ChunkEncoder:
-    """Encoder for tokenizers that drop white space, loaded once per process."""
+    """Encoder for tokenizers that drop white space, loaded once per process.
+
+    Words of lower-case letters below U+0800, and the full stop or comma after them, pass the
+    tokenizer's normalisation and splitting unchanged, so they go straight to its
+    merge model; other chunks take the whole way.
+    """
     tokenizer = Tokenizer.from_file(path)
+    setup = json.loads(tokenizer.to_str())
+    steps = [x["type"] for part, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")) for x in (setup[part] or {}).get(kind, [])]
+    direct = steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+    merge = tokenizer.model.tokenize
+    two_bytes = "".join(map(chr, range(0x80, 0x800)))  # how the tokenizer spells the bytes of these letters
+    spelled = dict(zip(two_bytes.encode(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(two_bytes)[0][0]))
+    ends = {c: [t.id for t in merge(c)] for c in ".,"}
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.fromiter((i for ids in found for i in ids), np.int32), np.array([len(ids) for ids in found], np.int64)
+        found: list[list[int] | None] = []
+        for chunk in chunks:
+            word = chunk[:-1] if chunk[-1:] in ends else chunk
+            if direct and word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0800" and is_normalized("NFC", word)):
+                ids = [t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(spelled))]
+                found.append(ids if word is chunk else ids + ends[chunk[-1]])
+            else:
+                found.append(tokenizer.encode(chunk, add_special_tokens=False).ids)
+        return np.array(list(chain.from_iterable(found)), np.int32), np.array(list(map(len, found)), np.int64)
     return ChunkEncoder(_words, encode)
 
 
