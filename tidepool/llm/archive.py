@@ -37,7 +37,7 @@ from .chunks import ChunkEncoder
 from .stage import staged
 
 MODEL, END = "word_bpe_49k.json", 2
-MAGIC, FILE_BYTES = b"TOKENS01", 16 << 20
+MAGIC, FILE_BYTES = b"TOKENS01", 8 << 20
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_BYTES = 64 << 10, 2000, 8 << 10
 
 
@@ -57,8 +57,8 @@ def word_encoder(path: str) -> ChunkEncoder:
     merge model; other chunks take the whole way.
     """
     tokenizer = Tokenizer.from_file(path)
-    setup = json.loads(tokenizer.to_str())
-    steps = [x["type"] for part, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")) for x in (setup[part] or {}).get(kind, [])]
+    steps = [x["type"] for part, kind in ((tokenizer.normalizer, "normalizers"), (tokenizer.pre_tokenizer, "pretokenizers")) if part
+             for x in json.loads(part.__getstate__()).get(kind, [])]
     direct = steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
     merge = tokenizer.model.tokenize
     two_bytes = "".join(map(chr, range(0x80, 0x800)))  # how the tokenizer spells the bytes of these letters

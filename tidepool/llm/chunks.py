@@ -7,7 +7,7 @@ from itertools import chain
 
 import numpy as np
 
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 550_000
 
 
 class ChunkEncoder:
