@@ -29,7 +29,7 @@ ALPHA, BETA, L1, L2, EPOCHS = 0.5, 1.0, 12.0, 0.1, 5
 
 def features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For row ranges of ``column``: start, end, and each feature's row (from start) and coordinate."""
-    for a, b in slices(column):
+    for a, b in slices(column, 1 << 20):
         words, counts = word_hashes(column[a:b])
         heads, _ = word_hashes(column[a:b], HEAD)
         found = [windows(words, counts, (0,)), windows(heads ^ np.uint64(1), counts, (0,)),
@@ -54,9 +54,9 @@ def train(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for a, b, row, slot in features(texts):
         common = uses[slot] >= LEAST_TEXTS
         pairs = np.unique(row[common] * SLOTS + slot[common])
-        rows += np.split(pairs % SLOTS, np.searchsorted(pairs, np.arange(1, b - a) * SLOTS))
+        rows += np.split((pairs % SLOTS).astype(np.int32), np.searchsorted(pairs, np.arange(1, b - a) * SLOTS))
     slots = np.append(np.flatnonzero(uses >= LEAST_TEXTS), SLOTS)
-    rows = [np.append(np.searchsorted(slots, r), len(slots) - 1) for r in rows]
+    rows = [np.append(np.searchsorted(slots, r), len(slots) - 1).astype(np.int32) for r in rows]
     l1 = np.full(len(slots), L1)
     l1[-1] = 0
     z, n = np.zeros(len(slots)), np.zeros(len(slots))
