@@ -140,6 +140,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*(batch[c][a:a + len(texts)] for c in others), lists], [*others, "ids"])
         piece_model(path).encode.forget()  # Spark may keep this process for other work
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, docs.select(*others).schema.add("ids", ArrayType(IntegerType())))
 

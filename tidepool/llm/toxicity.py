@@ -56,7 +56,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = np.unique(row[common] * SLOTS + slot[common])
         rows += np.split((pairs % SLOTS).astype(np.int32), np.searchsorted(pairs, np.arange(1, b - a) * SLOTS))
     slots = np.append(np.flatnonzero(uses >= LEAST_TEXTS), SLOTS)
-    rows = [np.append(np.searchsorted(slots, r), len(slots) - 1).astype(np.int32) for r in rows]
+    for k, r in enumerate(rows):
+        rows[k] = np.append(np.searchsorted(slots, r), len(slots) - 1).astype(np.int32)
     l1 = np.full(len(slots), L1)
     l1[-1] = 0
     z, n = np.zeros(len(slots)), np.zeros(len(slots))
@@ -78,15 +79,16 @@ def train(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def scorer(model: bytes) -> Callable[[pa.Array], np.ndarray]:
     """A function from texts to probabilities; only features with a weight are looked at closely."""
     at, weight = np.frombuffer(model).reshape(2, -1)
-    table = np.zeros(SLOTS + 1, np.float32)
-    table[at.astype(np.int64)] = weight
+    at, weight = at.astype(np.int64), weight.copy()
+    listed = np.zeros(SLOTS + 1, bool)
+    listed[at] = True
 
     def score(texts: pa.Array) -> np.ndarray:
-        total = np.full(len(texts), table[SLOTS])
+        total = np.full(len(texts), weight[at == SLOTS].sum())
         for a, b, row, slot in features(texts):
-            hit = table[slot] != 0
+            hit = listed[slot]
             pairs = np.unique(row[hit] * SLOTS + slot[hit])
-            total[a:b] += np.bincount(pairs // SLOTS, table[pairs % SLOTS], b - a)
+            total[a:b] += np.bincount(pairs // SLOTS, weight[np.searchsorted(at, pairs % SLOTS)], b - a)
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
     return score
 
@@ -111,7 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> byt
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(weight, pa.float64())], ["at", "weight"])
 
     rows = rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("int"))
-    weights = rows.mapInArrow(learn, "at long, weight double").collect()
+    weights = sorted(rows.mapInArrow(learn, "at long, weight double").collect())
     return np.array([[w["at"] for w in weights] or [SLOTS], [w["weight"] for w in weights] or [-30.0]], np.float64).tobytes()
 
 
