@@ -51,7 +51,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offs - offs[0]
 
 
-def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text each; a longer text is a range of its own."""
     _, offs = text_buffer(column)
     a = 0
