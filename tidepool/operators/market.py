@@ -8,7 +8,7 @@ left to AQE, which broadcasts them when their measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import hexwords as hx
@@ -110,9 +110,14 @@ def pool_current_state(swaps: DataFrame) -> DataFrame:
                     F.col("l.block_number").alias("last_block"), "total_swaps", "volume_token0", "volume_token1"))
 
 
+def utc_day(timestamp: str) -> Column:
+    """UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
 def daily_volume(swaps: DataFrame) -> DataFrame:
     """Token0 volume and swap count per pool and UTC day (null day for untimed swaps)."""
-    return (swaps.groupBy("pair_address", F.to_date("block_timestamp").alias("day"))
+    return (swaps.groupBy("pair_address", utc_day("block_timestamp").alias("day"))
             .agg(F.sum("abs_amount0").alias("volume"), F.count("*").alias("swaps")))
 
 
