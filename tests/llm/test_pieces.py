@@ -21,6 +21,7 @@ def test_equals_library(spark):
     texts += ["".join(rng.choice("abthe in\n▁é🙂.,0 ") for _ in range(rng.randint(0, 150))) for _ in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id int, text string").selectExpr("*", "'own' AS ids", "1 AS decoded")
     got = {r.doc_id: r for r in pieces.decode(pieces.encode(docs)).collect()}
+    assert got == {r.doc_id: r for r in pieces.encode(docs, decoded=True).collect()}
     library = pieces.piece_model(pieces.model_path()).library
     assert len(got) == len(texts) + 1 and got[-1].ids == [] and got[-1].decoded == ""
     for i, t in enumerate(texts):

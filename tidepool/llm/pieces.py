@@ -125,12 +125,15 @@ def _portions(column: pa.Array, rows: int = 512) -> Iterator[tuple[int, pa.Array
         yield a, column[a:a + rows]
 
 
-def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with the ids of its ``text`` in ``ids`` instead; a null or empty text has none.
 
-    ``model`` is a file that every executor can open.
+    With ``decoded`` the same pass also adds the column of ``decode``, which
+    saves a second Python process for each task.  ``model`` is a file that
+    every executor can open.
     """
-    path, others = model_path(model), [c for c in docs.columns if c not in ("text", "ids")]
+    path, made = model_path(model), ["ids", "decoded"] if decoded else ["ids"]
+    others = [c for c in docs.columns if c not in ("text", *made)]
     docs = docs.select(*others, F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +141,17 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
             for a, texts in _portions(batch["text"]):
                 ids, counts = piece_model(path).encode(texts.fill_null("").to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(batch[c][a:a + len(texts)] for c in others), lists], [*others, "ids"])
+                columns = [lists, _decoded(path, lists)] if decoded else [lists]
+                yield pa.RecordBatch.from_arrays([*(batch[c][a:a + len(texts)] for c in others), *columns], [*others, *made])
         piece_model(path).encode.forget()  # Spark may keep this process for other work
         pa.default_memory_pool().release_unused()
 
-    return docs.mapInArrow(run, docs.select(*others).schema.add("ids", ArrayType(IntegerType())))
+    schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType()))
+    return docs.mapInArrow(run, schema.add("decoded", "string") if decoded else schema)
+
+
+def _decoded(path: str, ids: pa.Array) -> pa.Array:
+    return pa.array(piece_model(path).library.decode([x or [] for x in ids.to_pylist()]), pa.string())
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -152,15 +161,14 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, ids in _portions(batch["ids"]):
-                texts = piece_model(path).library.decode([x or [] for x in ids.to_pylist()])
-                yield pa.RecordBatch.from_arrays([*(batch[c][a:a + len(ids)] for c in columns), pa.array(texts, pa.string())], [*columns, "decoded"])
+                yield pa.RecordBatch.from_arrays([*(batch[c][a:a + len(ids)] for c in columns), _decoded(path, ids)], [*columns, "decoded"])
 
     return encoded.select(*columns).mapInArrow(run, encoded.select(*columns).schema.add("decoded", "string"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    coded = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")))
+    coded = encode(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), decoded=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
