@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    return pieces.decode(pieces.encode(docs))
+    return pieces.encode(docs, decoded=True)
 
 
 STAGES = [("toxicity", drop_toxic), ("near-duplicates", drop_near_duplicates), ("mix", mix_sources), ("tokens", tokenize)]
