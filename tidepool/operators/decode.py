@@ -98,8 +98,8 @@ def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None =
     one of those contracts also wins over a different log that collides with it
     on the key (a null log index read as 0 can collide with a token log of the
     same transaction), so a pool event is never lost to a token log.  Among
-    equally good rows the earliest block, then the smallest address and
-    payload text, is kept so the result is deterministic.  The aggregation is
+    equally good rows the smallest address wins, then the earliest block, the
+    event name and the payload text, so the result is deterministic.  The aggregation is
     partial per partition before the shuffle, so replayed stretches shrink
     map-side.  Only the raw log columns cross the shuffle: the layout columns
     (signature, slot names and kinds) are attached again after it by the same
@@ -122,6 +122,6 @@ def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None =
             rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
     out = KEY + [c for c in df.columns if c not in KEY and c != "_storable"]
     payload = [c for c in cleaned.columns if c not in KEY]
-    best = F.min_by(F.struct(*payload), F.struct(*rank, "block_number", "address", "data"))
+    best = F.min_by(F.struct(*payload), F.struct(*rank, "address", "block_number", "event", "data"))
     dedup = df.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*")
     return slot_values(classify_logs(dedup, specs).select(*out))

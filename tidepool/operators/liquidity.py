@@ -116,6 +116,12 @@ def raw_amount(text: Column) -> Column:
     return text.cast(RAW)
 
 
+def split_transfers(transfer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transfers whose value fits decimal(38,0), and the others, which no exact balance can hold."""
+    fits = F.col("value").try_cast(RAW).isNotNull()
+    return transfer.filter(fits), transfer.filter(~fits)
+
+
 def transfer_deltas(transfer: DataFrame) -> DataFrame:
     """Double entry: -value for the sender, +value for the receiver, no zero-address legs."""
     v = raw_amount(F.col("value"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import hexwords as hx
 from ..functions.text import fee_percent, pair_name, pair_name_per_side
+from .route import DEFAULT_DECIMALS
 
 # Amount columns scaled per table: (raw column, scaled column, token side or
 # None for LP shares, which always have 18 decimals, absolute-value column).
@@ -40,7 +41,8 @@ def normalize_amounts(facts: DataFrame, meta: DataFrame, table: str) -> DataFram
     """Scale a fact table's raw amounts by its pool's real token decimals.
 
     Applies only where both decimals are known; other rows keep their ingest
-    values.  LP-share amounts use 18.  Adds ``normalized``.
+    values, or where ingest left none (pairs) get the default of 18 decimals.
+    LP-share amounts use 18.  Adds ``normalized``.
     """
     spec = SCALED_COLUMNS[table]
     df = facts.join(_decimals(meta), "pair_address", "left")
@@ -50,7 +52,8 @@ def normalize_amounts(facts: DataFrame, meta: DataFrame, table: str) -> DataFram
         new = hx.scaled(F.col(raw), d)
         if table.startswith("pool_"):
             new = F.coalesce(new, F.lit(0.0))
-        df = df.withColumn(out, F.when(known, new).otherwise(F.col(out)))
+        df = df.withColumn(out, F.when(known, new).otherwise(
+            F.coalesce(F.col(out), hx.scaled(F.col(raw), DEFAULT_DECIMALS))))
         if abs_col:
             df = df.withColumn(abs_col, F.abs(F.col(out)))
     return df.withColumn("normalized", known).drop("_d0", "_d1")

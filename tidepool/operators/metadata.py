@@ -18,23 +18,41 @@ POOL_METHODS = ["token0", "token1", "fee", "tickSpacing"]
 TOKEN_METHODS = ["symbol", "name", "decimals"]
 
 
+_REPLACEMENT, _ESCAPE = "\ufffd", "\ufdd0"
+
+
 def _bytes_text(hex_digits: Column) -> Column:
-    """UTF-8 text of hex bytes: invalid sequences dropped, trailing NULs removed."""
-    text = F.make_valid_utf8(F.unhex(hex_digits).cast("string"))
-    return F.regexp_replace(F.regexp_replace(text, "�", ""), "\u0000+$", "")
+    """UTF-8 text of hex bytes: invalid sequences dropped, trailing NULs removed.
+
+    Spark turns invalid sequences into U+FFFD, so a genuine U+FFFD is spelled
+    with an escape character meanwhile.
+    """
+    def swap(c: Column, old: str, new: str) -> Column:
+        return F.replace(c, F.lit(old), F.lit(new))
+
+    raw = F.unhex(hex_digits).cast("string")
+    text = F.make_valid_utf8(swap(swap(raw, _ESCAPE, _ESCAPE + "e"), _REPLACEMENT, _ESCAPE + "r"))
+    text = swap(swap(swap(text, _REPLACEMENT, ""), _ESCAPE + "r", _REPLACEMENT), _ESCAPE + "e", _ESCAPE)
+    return F.regexp_replace(text, "\u0000+$", "")
 
 
 def decode_text(data: Column) -> Column:
     """Symbol or name answer -> text.
 
     One 32-byte word is a NUL-padded ``bytes32``; anything longer is an ABI
-    string (offset word, length word, bytes).  Empty answers give empty text.
+    string (offset word, length word, bytes).  Empty answers, and offsets that
+    point outside the answer, give empty text.
     """
     body = hx.strip0x(data)
-    offset = F.coalesce(hx.try_cast(F.conv(F.substring(body, 49, 16), 16, 10), "int"), F.lit(0))
-    len_pos = offset * 2 + 1
-    length = F.coalesce(hx.try_cast(F.conv(body.substr(len_pos + 48, F.lit(16)), 16, 10), "int"), F.lit(0))
-    string_hex = body.substr(len_pos + 64, F.least(length, F.lit(1 << 20)) * 2)
+    n_bytes = F.floor(F.length(body) / 2).cast("int")
+
+    def word_value(at: Column | int) -> Column:
+        """The low 8 bytes of the word at ``at``, at most the answer's own length."""
+        value = hx.try_cast(F.conv(body.substr(F.lit(48) + at, F.lit(16)), 16, 10), "int")
+        return F.least(F.coalesce(value, F.lit(0)), n_bytes)
+
+    len_pos = word_value(F.lit(1)) * 2 + 1
+    string_hex = body.substr(len_pos + 64, word_value(len_pos) * 2)
     return (F.when(F.length(body) == hx.WORD, _bytes_text(body))
             .otherwise(F.coalesce(_bytes_text(string_hex), F.lit(""))))
 
@@ -68,7 +86,7 @@ def token_fields(calls: DataFrame) -> DataFrame:
 
 
 def pool_fields(calls: DataFrame) -> DataFrame:
-    """Per target answering token0 or token1: tokens, fee, tick spacing, design."""
+    """Per target answering token0 or token1: tokens, fee, tick spacing, design (pairs have neither fee nor spacing)."""
     ans = call_answers(calls).filter(F.col("method").isin(*POOL_METHODS))
     w = hx.data_word(F.col("data"), 0)
     agg = (ans.groupBy(F.col("target").alias("pair_address"))
@@ -76,10 +94,10 @@ def pool_fields(calls: DataFrame) -> DataFrame:
                 _one_answer("token1", hx.word_address(w), "token1_address"),
                 _one_answer("fee", hx.small_int(w, 24, False), "fee_tier"),
                 _one_answer("tickSpacing", hx.small_int(w, 24, True), "tick_spacing"),
-                F.max((F.col("method") == "tickSpacing").cast("int")).alias("has_tick")))
+                F.max(F.col("method").isin("fee", "tickSpacing").cast("int")).alias("has_fee")))
     return (agg.filter(F.col("token0_address").isNotNull() | F.col("token1_address").isNotNull())
-            .withColumn("design", F.when(F.col("has_tick") == 1, F.lit("pool")).otherwise(F.lit("pair")))
-            .drop("has_tick"))
+            .withColumn("design", F.when(F.col("has_fee") == 1, F.lit("pool")).otherwise(F.lit("pair")))
+            .drop("has_fee"))
 
 
 def _with_token(df: DataFrame, tokens: DataFrame, side: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import hexwords as hx
 from ..functions.events import STANDARD_EVENTS, signature
 from ..functions.keccak import keccak_hex
+from .decode import clean_logs, unique_logs
 
 MAX_TICK = 887272
 _POOL_SWAP = next(args for d, n, args in STANDARD_EVENTS if d == "pool" and n == "Swap")
@@ -15,7 +16,7 @@ POOL_SWAP_TOPIC = keccak_hex(signature("Swap", _POOL_SWAP))
 POOL_SWAP_WORDS = sum(1 for _, _, indexed in _POOL_SWAP if not indexed)
 
 
-def split_swaps(unique_logs: DataFrame, contracts: DataFrame, specs: DataFrame | None = None) -> DataFrame:
+def split_swaps(logs: DataFrame, contracts: DataFrame, specs: DataFrame) -> DataFrame:
     """Pool Swap logs (one per key) flagged accepted, or rejected with the first failing reason.
 
     Reasons, in order: ``amount_overflow`` (an amount does not fit
@@ -23,8 +24,9 @@ def split_swaps(unique_logs: DataFrame, contracts: DataFrame, specs: DataFrame |
     ``tick_range`` (tick outside -887272..887272).
     """
     pools = contracts.filter(F.col("design") == "pool").select("address")
-    swaps = (unique_logs.join(pools, "address", "left_semi")
-             .filter(F.lower(F.get("topics", 0)) == POOL_SWAP_TOPIC))
+    # swaps are picked before the key is made unique, so that no other log takes their place
+    swaps = clean_logs(logs.filter(F.lower(F.get("topics", 0)) == POOL_SWAP_TOPIC)).join(pools, "address", "left_semi")
+    swaps = unique_logs(swaps, specs)
     body_words = ((F.length("data") - 2) / hx.WORD).cast("int")
     w0, w1, w4 = (hx.data_word(F.col("data"), i) for i in (0, 1, 4))
 

@@ -36,10 +36,11 @@ def contract_registry(factory_pools: DataFrame, call_pools: DataFrame) -> DataFr
     """(address, design) for every known pool and pair.
 
     ``factory_pools`` has ``pool_address, design`` from creation logs and wins;
-    ``call_pools`` has ``pair_address, design`` from metadata answers.
+    ``call_pools`` has ``pair_address, design, token0_address`` from metadata
+    answers and counts where token0 answered.
     """
     f = factory_pools.select(F.col("pool_address").alias("address"), F.col("design").alias("f_design"))
-    c = call_pools.select(F.col("pair_address").alias("address"), F.col("design").alias("c_design"))
+    c = call_pools.filter(F.col("token0_address").isNotNull()).select(F.col("pair_address").alias("address"), F.col("design").alias("c_design"))
     return (f.join(c, "address", "full_outer")
             .select("address", F.coalesce("f_design", "c_design").alias("design")))
 

@@ -14,7 +14,7 @@ from ..operators import decode as D
 from ..operators import metadata as MD
 from ..operators import route as R
 from ..session import scratch_dir
-from .store import TableStore
+from .store import TableStore, stored_table
 from .warehouse import Warehouse
 
 EVENT_TABLES = R.POOL_TABLES + R.PAIR_TABLES + R.FACTORY_TABLES
@@ -98,18 +98,18 @@ def assemble_pair_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_pool_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pool metadata from read calls and factory logs; with ``out_dir`` also writes it and the token table."""
+    """Pool metadata from read calls and factory logs, merged into the stored pool table; also writes the token table.
+
+    Both are kept in ``out_dir``, by default a new scratch folder.
+    """
     w = Warehouse.open(spark, data_dir)
     meta = w.pool_metadata
-    if out_dir is None:
-        return meta
-    store = TableStore(spark, out_dir)
+    store = TableStore(spark, out_dir or scratch_dir(spark, "metadata"))
     tokens = MD.merge_token_lookups(MD.stored_tokens(w.raw.metadata_calls), w.raw.metadata_calls)
     existing = store.current("pair_metadata")
     merged = meta if existing is None else MD.upsert_replace(existing, meta, ["pair_address"])
-    store.replace("pair_metadata", merged)
     store.replace("token_metadata", tokens)
-    return store.current("pair_metadata")
+    return store.replace("pair_metadata", merged)
 
 
 def merge_token_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,29 +199,29 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
     return read_stored(store)
 
 
+def _write_tables(w: Warehouse, names: list[str], out_dir: str | None) -> TableStore:
+    """Append the named event tables to ``out_dir``, by default a new scratch folder."""
+    store = TableStore(w.spark, out_dir or scratch_dir(w.spark, "event-tables"))
+    for name in names:
+        store.append_new(name, w.table(name), ["transaction_hash", "log_index"], unique=True, count=False)
+    return store
+
+
 def route_v3_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pool design's seven tables; returns the swap table (written first when ``out_dir`` is given)."""
+    """Write the pool design's seven tables; returns the swap table as stored."""
     w = Warehouse.open(spark, data_dir)
-    swaps = w.table("pool_swap")
-    if out_dir is not None:
-        store = TableStore(spark, out_dir)
-        for name in R.POOL_TABLES:
-            store.append_new(name, w.table(name), ["transaction_hash", "log_index"])
-        swaps = store.read("pool_swap")
+    store = _write_tables(w, R.POOL_TABLES, out_dir)
     # the routed swap columns; symbols and block times are filled by the enrichment jobs
-    return swaps.select(*SWAP_COLUMNS)
+    return stored_table(store, "pool_swap", w.table("pool_swap").select(*SWAP_COLUMNS))
 
 
 def route_v2_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pair design's six tables; returns the swap table (written first when ``out_dir`` is given)."""
+    """Write the pair design's six tables; returns the swap table as stored."""
     w = Warehouse.open(spark, data_dir)
-    if out_dir is not None:
-        store = TableStore(spark, out_dir)
-        for name in R.PAIR_TABLES:
-            store.append_new(name, w.table(name), ["transaction_hash", "log_index"])
-        return store.read("pair_swap").drop("batch_id", "block_bucket")
-    return w.table("pair_swap").select("transaction_hash", "log_index", "block_number", "pair_address", "sender",
-                                       "to_address", "amount0_in", "amount1_in", "amount0_out", "amount1_out")
+    store = _write_tables(w, R.PAIR_TABLES, out_dir)
+    return stored_table(store, "pair_swap", w.table("pair_swap").select(
+        "transaction_hash", "log_index", "block_number", "pair_address", "sender", "to_address", "amount0_in",
+        "amount1_in", "amount0_out", "amount1_out"))
 
 
 def active_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,15 +306,22 @@ def recent_events(spark: SparkSession, data_dir: str, hours: float = 1) -> DataF
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split pool Swap logs into rows that fit the stored types and rows set aside with a reason."""
+    """Split pool Swap logs into rows that fit the stored types and rows set aside with a reason.
+
+    Accepted rows go to the typed ``pool_swap`` table and the others, as raw
+    logs, to ``quarantine``, both in ``out_dir`` (by default a new scratch folder).
+    """
     from ..operators.quarantine import split_swaps
     w = Warehouse.open(spark, data_dir)
-    checked = split_swaps(w.unique_logs, w.contracts, w.specs)
-    if out_dir is not None:
-        store = TableStore(spark, out_dir)
-        store.append_new("pool_swap", checked.filter("accepted"), ["transaction_hash", "log_index"])
-        store.append_new("quarantine", checked.filter(~F.col("accepted")), ["transaction_hash", "log_index"])
-    return checked.select("transaction_hash", "log_index", "accepted", "reason")
+    checked = stage(spark, split_swaps(w.logs, w.contracts, w.specs), "checked-swaps")
+    store = TableStore(spark, out_dir or scratch_dir(spark, "swaps"))
+    keys = ["transaction_hash", "log_index"]
+    swaps = (checked.filter("accepted").withColumn("event_table", F.lit("pool_swap"))
+             .withColumn("pair_address", F.col("address")))
+    store.append_new("pool_swap", R.event_table(swaps, "pool_swap"), keys, unique=True, count=False)
+    rejected = checked.filter("NOT accepted").select(*keys, "block_number", "address", "topics", "data", "reason")
+    store.append_new("quarantine", rejected, keys, unique=True, count=False)
+    return checked.select(*keys, "accepted", "reason")
 
 
 def contract_kinds(w: Warehouse) -> DataFrame:

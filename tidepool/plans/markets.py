@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from ..operators import market as M
 from ..operators import pairs as P
+from ..session import scratch_dir
+from .store import TableStore
 from .warehouse import Warehouse
 
 
-def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool swaps scaled by their tokens' real decimals where both are known."""
+def normalize_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scale every event table by its tokens' real decimals where both are known; returns the pool swaps.
+
+    Each table is written as a new version to ``out_dir`` (by default a new scratch folder).
+    """
     w = Warehouse.open(spark, data_dir)
-    return w.normalized("pool_swap").select("transaction_hash", "log_index", "pair_address", "amount0", "amount1",
-                                            "abs_amount0", "abs_amount1", "normalized")
+    store = TableStore(spark, out_dir or scratch_dir(spark, "normalized"))
+    for name in M.SCALED_COLUMNS:
+        store.replace(name, w.normalized(name))
+    return store.current("pool_swap").select("transaction_hash", "log_index", "pair_address", "amount0", "amount1",
+                                             "abs_amount0", "abs_amount1", "normalized")
 
 
 def attach_block_time(spark: SparkSession, data_dir: str) -> DataFrame:

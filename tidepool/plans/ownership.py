@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import liquidity as L
+from ..session import scratch_dir
 from .warehouse import Warehouse
 
 DEFAULT_MIN_SHARE = 0.1
 
 
 def _pair_transfers(spark, data_dir) -> DataFrame:
-    return Warehouse.open(spark, data_dir).table("pair_transfer")
+    """Share transfers whose value fits the exact type; ``ownership_analysis`` writes down the others."""
+    return L.split_transfers(Warehouse.open(spark, data_dir).table("pair_transfer"))[0]
 
 
 def _deltas(spark, data_dir) -> DataFrame:
@@ -107,9 +109,10 @@ def floored_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidity_at_block(spark: SparkSession, data_dir: str, first_probe: int = 22_400_000,
                        probe_step: int = 7_200, n_probes: int = 30) -> DataFrame:
     """Each pair's cumulative net share supply at daily probe blocks (7,200 blocks = one day)."""
+    w = Warehouse.open(spark, data_dir)
     series = L.pool_cumulative_liquidity(_deltas(spark, data_dir))
     last = first_probe + probe_step * (n_probes - 1)
-    probes = series.select("pair_address").distinct().select(
+    probes = w.pair_ids.select(
         "pair_address", F.explode(F.sequence(F.lit(first_probe).cast("long"), F.lit(last).cast("long"),
                                              F.lit(probe_step).cast("long"))).alias("probe_block"))
     return L.liquidity_at_block(series, probes)
@@ -118,17 +121,17 @@ def liquidity_at_block(spark: SparkSession, data_dir: str, first_probe: int = 22
 def ownership_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ownership for every pair, validate supply and summarise concentration.
 
-    With ``out_dir`` the supply check, share table and per-block HHI table are
-    written as Parquet and the summary is read back from what was written.
+    The supply check, share table and per-block HHI table are written as
+    Parquet to ``out_dir`` (by default a new scratch folder), and the summary is
+    computed from what was written.  Transfers too large for exact arithmetic
+    are set aside in ``oversized_transfers``.
     """
-    w = Warehouse.open(spark, data_dir)
-    transfers = w.table("pair_transfer")
+    out_dir = out_dir or scratch_dir(spark, "ownership-analysis")
+    transfers, oversized = L.split_transfers(Warehouse.open(spark, data_dir).table("pair_transfer"))
+    oversized.write.mode("overwrite").parquet(f"{out_dir}/oversized_transfers")
     d = L.transfer_deltas(transfers)
     shares = _labelled(L.ownership_shares(L.provider_balances(d), DEFAULT_MIN_SHARE), d)
-    validation = L.supply_validation(L.supply_series(transfers))
-    if out_dir is None:
-        return L.concentration_summary(L.concentration_hhi(shares))
-    validation.write.mode("overwrite").parquet(f"{out_dir}/supply_validation")
+    L.supply_validation(L.supply_series(transfers)).write.mode("overwrite").parquet(f"{out_dir}/supply_validation")
     shares.write.mode("overwrite").parquet(f"{out_dir}/ownership_shares")
     stored = spark.read.parquet(f"{out_dir}/ownership_shares")
     L.concentration_hhi(stored).write.mode("overwrite").parquet(f"{out_dir}/concentration_hhi")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators import route as R
+from ..session import scratch_dir
+from .store import TableStore
 from .warehouse import Warehouse
 
 SPAN_START_BLOCK = 22_400_000
@@ -132,12 +134,11 @@ def merge_coverage(ledger: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def coverage_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record events per pool and chunk and merge them into the scan-progress ledger (written when ``out_dir``)."""
+    """Record events per pool and chunk, merged into the scan-progress ledger.
+
+    The ledger is written as ``scan_ranges`` in ``out_dir`` (by default a new
+    scratch folder) and returned as stored.
+    """
     w = Warehouse.open(spark, data_dir)
-    merged = merge_coverage(coverage_ledger(w), w.raw.scan_ranges)
-    if out_dir is None:
-        return merged
-    from .store import TableStore
-    store = TableStore(spark, out_dir)
-    store.replace("scan_ranges", merged)
-    return store.current("scan_ranges")
+    store = TableStore(spark, out_dir or scratch_dir(spark, "coverage"))
+    return store.replace("scan_ranges", merge_coverage(coverage_ledger(w), w.raw.scan_ranges))

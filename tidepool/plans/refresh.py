@@ -19,7 +19,7 @@ from ..operators import metadata as MD
 from ..operators import route as R
 from ..session import scratch_dir
 from .ingest import EVENT_TABLES, ingest_into
-from .store import TableStore
+from .store import TableStore, stored_table
 from .warehouse import Warehouse
 
 BLOCKS_PER_DAY = 7_200  # 24 hours of 12-second blocks
@@ -30,14 +30,6 @@ REGISTRY_HEAD_MARGIN = 10  # a registry this close to the head is current
 
 # -- reading the store --------------------------------------------------------
 
-def stored_table(store: TableStore, name: str, template: DataFrame) -> DataFrame:
-    """An event table as stored, or an empty frame shaped like ``template`` when none was written."""
-    df = store.read(name)
-    if df is None:
-        return template.limit(0)
-    return df.select(*template.columns)
-
-
 def stored_factory_events(store: TableStore, w: Warehouse) -> DataFrame | None:
     """Creation events already in the store, shaped like ``Warehouse.factory_events``."""
     parts = [store.read(n) for n in R.FACTORY_TABLES]
@@ -176,10 +168,13 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, blocks: in
     touched = touched_all.select("pair_address")
 
     enriched = _enriched(store, w, meta, ACTIVITY_TABLES, touched)
-    summary = M.pool_summary(meta.join(touched, "pair_address", "left_semi"),
+    old_summary, old_state = store.current("pool_summary"), store.current("pool_current_state")
+    due = touched  # and pools that have no summary row yet, such as new ones without events
+    if old_summary is not None:
+        due = due.union(meta.select("pair_address").join(old_summary, "pair_address", "left_anti")).distinct()
+    summary = M.pool_summary(meta.join(due, "pair_address", "left_semi"),
                              swap_volumes(enriched["pool_swap"], enriched["pair_swap"]), activity(enriched))
     state = M.pool_current_state(enriched["pool_swap"])
-    old_summary, old_state = store.current("pool_summary"), store.current("pool_current_state")
     if old_summary is not None:
         summary = MD.upsert_replace(old_summary.join(meta.select("pair_address"), "pair_address", "left_semi"),
                                     summary, ["pair_address"])
@@ -229,11 +224,11 @@ def refresh_pool_registry(spark: SparkSession, data_dir: str, registry: DataFram
     """Add pools created after the stored registry's high-water mark; returns the added pools.
 
     The stored registry (``registry``) is merged with the new pools by
-    replacement and written as a new version when ``store_dir`` is given.
+    replacement and written as a new version of ``pools`` in ``store_dir`` (by
+    default a new scratch folder).
     """
     w = Warehouse.open(spark, data_dir)
     added = new_registry_pools(registry, w.registry, chain_head(w))
-    if store_dir is not None:
-        store = TableStore(spark, store_dir)
-        store.replace("pools", MD.upsert_replace(registry, added, ["pool_address"]))
+    store = TableStore(spark, store_dir or scratch_dir(spark, "pool-registry"))
+    store.replace("pools", MD.upsert_replace(registry, added, ["pool_address"]))
     return added

@@ -7,9 +7,9 @@ Two kinds of table live under ``<root>``:
   a batch added can be read back from what was actually written.
 * versioned tables (dimensions, summaries, enriched copies),
   ``<root>/<name>/v=<version>``, replaced as a whole.  A new version is written
-  beside the current one and only then made current by rewriting the small
-  ``_current`` pointer, so a plan never overwrites a path it is reading and a
-  reader never sees half a version.
+  beside the current one and only then made current by adding a numbered line to
+  the small ``_current`` folder, so a plan never overwrites a path it is reading
+  and a reader always sees a whole version.
 
 One writer per table is assumed.
 """
@@ -17,6 +17,8 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,21 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.store import block_bucket, new_rows
 
+T = TypeVar("T")
+
+
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder yet, or one without data files
+
+
+def _if_written(read: Callable[[], T]) -> T | None:
+    """What ``read`` returns, or None when there is nothing to read yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in NOT_WRITTEN:
+            raise
+        return None
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -35,10 +52,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         """An append-only table, or None when nothing was written yet."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        return _if_written(lambda: self.spark.read.parquet(self.path(name)))
 
     def append_new(self, name: str, batch: DataFrame, keys: list[str], order: list[str] | None = None,
                    block_col: str | None = "block_number", unique: bool = False, count: bool = True) -> int | None:
@@ -72,18 +86,16 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it, read back."""
-        version = uuid.uuid4().hex[:12]
+        number = int((self.current_version(name) or "0").split("-")[0]) + 1
+        version = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
         (self.spark.createDataFrame([(version,)], "version string").coalesce(1)
-         .write.mode("overwrite").text(self._pointer(name)))
+         .write.mode("append").text(self._pointer(name)))
         return self.current(name)
 
     def current_version(self, name: str) -> str | None:
-        try:
-            row = self.spark.read.text(self._pointer(name)).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
+        newest = _if_written(lambda: self.spark.read.text(self._pointer(name)).agg(F.max("value")).first())
+        return None if newest is None else newest[0]
 
     def current(self, name: str) -> DataFrame | None:
         """The current version of a versioned table, or None."""
@@ -91,3 +103,11 @@ class TableStore:
         if v is None:
             return None
         return self.spark.read.parquet(f"{self.path(name)}/v={v}")
+
+
+def stored_table(store: TableStore, name: str, template: DataFrame) -> DataFrame:
+    """An event table as stored, or an empty frame shaped like ``template`` when none was written."""
+    df = store.read(name)
+    if df is None:
+        return template.limit(0)
+    return df.select(*template.columns)
