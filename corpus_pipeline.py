@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest doc_id."""
-    return minhash.drop_near_duplicates(docs)
+    """One document of each class of texts at least 80% alike, the one with the smallest doc_id."""
+    return minhash.drop_near_duplicates(docs, similarity=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidepool.llm import minhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -18,14 +19,14 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def classes(rows: list[tuple]) -> dict[int, int]:
+def classes(rows: list[tuple], similarity: int = 85) -> dict[int, int]:
     sets = {i: shingles(t) for i, t in rows}
     label = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+                if both and 100 * both >= similarity * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
     return label
 
@@ -41,8 +42,9 @@ def run(spark, rows, **more) -> list:
     return minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), **more).collect()
 
 
+@pytest.mark.parametrize("similarity", [85, 80])
 @pytest.mark.parametrize("tile", [minhash.TILE_DOCS, 8])
-def test_matches_all_pairs(spark, monkeypatch, tile):
+def test_matches_all_pairs(spark, monkeypatch, tile, similarity):
     """Copies with few and many edits, chains of links and short texts; also with clusters cut into small tiles."""
     monkeypatch.setattr(minhash, "TILE_DOCS", tile)
     rng = random.Random(5)
@@ -52,8 +54,8 @@ def test_matches_all_pairs(spark, monkeypatch, tile):
         texts += [edited(base, rng, rng.randrange(6)) for _ in range(12)]
     rng.shuffle(texts)
     rows = [(i * 7, t) for i, t in enumerate(texts)]
-    want = classes(rows)
-    got = run(spark, rows)
+    want = classes(rows, similarity)
+    got = run(spark, rows, similarity=similarity)
     assert {r.doc_id: r.component_id for r in got} == want
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles(dict(rows)[r.doc_id])) for r in got)
 
@@ -69,15 +71,28 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in minhash.drop_near_duplicates(docs).collect()] == [(1, "a b", 5, "x")]
 
 
-def test_similar_sets_share_a_band():
+def test_corpus_drops_copies_from_80_percent(spark):
+    """Of texts that share 80, 82 and 79 percent of their shingles with another, the last alone stays beside it."""
+    rows = []
+    for i, (shared, own) in enumerate([(80, 10), (82, 9), (79, 11)]):
+        words = [f"t{i}w{j}" for j in range(shared + 4)]
+        rows += [(2 * i + k, " ".join(words + [f"t{i}k{k}n{j}" for j in range(own)])) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == {0, 2, 4, 5} == {i for i, c in classes(rows, 80).items() if i == c}
+
+
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_similar_sets_share_a_band(similarity):
     """Sets at the threshold meet in a band nearly always, unrelated ones nearly never."""
     rng = np.random.default_rng(3)
+    bands = minhash.BANDS[similarity]
     met = far = 0
     for _ in range(300):
         n = int(rng.integers(7, 400))
         x = rng.integers(0, 2 ** 64, 2 * n, np.uint64)
-        k = int(np.floor(n * 0.15 / 1.85))
+        k = int(np.floor(n * (100 - similarity) / (100 + similarity)))
         a, b = np.sort(x[:n]), np.sort(x[k:n + k])
-        met += bool((minhash.signature(a) == minhash.signature(b)).any())
-        far += bool((minhash.signature(a) == minhash.signature(np.sort(x[n:]))).any())
+        met += bool((minhash.signature(a, bands) == minhash.signature(b, bands)).any())
+        far += bool((minhash.signature(a, bands) == minhash.signature(np.sort(x[n:]), bands)).any())
     assert met == 300 and far == 0

@@ -1,7 +1,7 @@
 """Near-duplicate documents by one-permutation MinHash.
 
 Every 5-word shingle of a document is hashed once.  The hash range is cut into
-``BANDS * ROWS`` bins, each holding its smallest hash; an empty bin borrows from
+``ROWS`` bins for each band, each holding its smallest hash; an empty bin borrows from
 a full one that a fixed random probe sequence picks (optimal densification).
 Documents that agree on a band of bins share a bucket, and a bucket yields a
 star of candidate edges around its smallest member, never all its pairs.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,40 +29,46 @@ from pyspark.sql import functions as F
 from .stage import components, staged
 from .words import mix, shingle_sets
 
-BANDS, ROWS = 30, 6
+ROWS = 6
+BANDS = {85: 30, 80: 45}  # by the lowest similarity in percent that they find
 SIMILARITY = 85  # percent
 TILE_DOCS, TILE_SHINGLES = 768, 4 << 20
-_BINS = BANDS * ROWS
-_EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
-_PROBES = (mix(np.arange(512 * _BINS, dtype=np.uint64)) % np.uint64(_BINS)).astype(np.int64).reshape(512, _BINS)
 _SLOTS = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+@cache
+def _bins(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lower edges of ``n`` bins of the hash range, and the bins that each one probes when it is empty."""
+    edges = np.array([(i << 64) // n for i in range(n)], np.uint64)
+    return edges, (mix(np.arange(512 * n, dtype=np.uint64)) % np.uint64(n)).astype(np.int64).reshape(512, n)
+
+
+def signature(hashes: np.ndarray, bands: int = BANDS[SIMILARITY]) -> np.ndarray:
     """Band keys of one sorted, distinct, non-empty shingle set."""
-    at = np.searchsorted(hashes, _EDGES)
+    edges, probes = _bins(bands * ROWS)
+    at = np.searchsorted(hashes, edges)
     full = at < np.append(at[1:], len(hashes))
     bins = np.where(full, hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
     for rows in (slice(0, 16), slice(16, 512)):
         if (empty := np.flatnonzero(~full)).size:
-            source = _PROBES[rows, empty]
+            source = probes[rows, empty]
             hit = (at < np.append(at[1:], len(hashes)))[source]
             first = hit.argmax(axis=0)
             found = hit[first, np.arange(len(empty))]
             bins[empty[found]] = bins[source[first, np.arange(len(empty))][found]]
             full[empty[found]] = True
     bins[~full] = hashes[0]
-    keys = (bins.reshape(BANDS, ROWS) * _SLOTS).sum(axis=1, dtype=np.uint64)
-    return mix(keys + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+    keys = (bins.reshape(bands, ROWS) * _SLOTS).sum(axis=1, dtype=np.uint64)
+    return mix(keys + np.arange(bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], least: int, n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
         for s in shingle_sets(batch["text"]):
             sizes.append(len(s))
             digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-            bands.append(signature(s) if len(s) >= least else None)
+            bands.append(signature(s, n_bands) if len(s) >= least else None)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                           pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
 
@@ -129,14 +136,14 @@ def _links(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.Data
         yield compare(kept)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, similarity: int) -> DataFrame:
     """Give each member its tiles: every pair of a cluster whose sizes allow a link meets in one of them.
 
     A cluster that fits is one tile.  A larger one is cut by set size into
     classes, of which only equal and adjacent ones can hold links, and a class
     into chunks by a hash.
     """
-    cls = F.floor(F.log(F.col("size").cast("double")) / -math.log(SIMILARITY / 100 - 0.01)).cast("int")
+    cls = F.floor(F.log(F.col("size").cast("double")) / -math.log(similarity / 100 - 0.01)).cast("int")
     totals = (members.groupBy("cluster", cls.alias("cls")).agg(F.count("*").alias("n"), F.sum("size").alias("s")))
     whole = totals.groupBy("cluster").agg((F.sum("n") <= TILE_DOCS).alias("a"), (F.sum("s") <= TILE_SHINGLES).alias("b"))
     chunks = (totals.join(whole, "cluster")
@@ -166,11 +173,12 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     repeated under one doc_id belong to one class.  A row without doc_id
     stands alone, with a null component, and is kept.  Other columns are ignored.
     """
-    if not 85 <= similarity <= 100:
-        raise ValueError("the bands are laid out for similarities of 85 to 100 percent")
+    if not min(BANDS) <= similarity <= 100:
+        raise ValueError(f"the bands are laid out for similarities of {min(BANDS)} to 100 percent")
+    n_bands = BANDS[max(least for least in BANDS if least <= similarity)]
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     least = math.ceil(similarity / (100 - similarity)) if similarity < 100 else 1 << 62  # smaller sets link only if equal
-    sketches = staged(docs.mapInArrow(lambda b: _sketches(b, least), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+    sketches = staged(docs.mapInArrow(lambda b: _sketches(b, least, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     named = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = staged(named.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
 
@@ -181,7 +189,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     members = staged(docs.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
                      .select("doc_id", "text", "cluster").mapInArrow(_sets, "doc_id long, cluster long, size long, hashes array<long>"), "sets")
-    tiles = _tiles(members).repartition("tile").sortWithinPartitions("tile")
+    tiles = _tiles(members, similarity).repartition("tile").sortWithinPartitions("tile")
     links = tiles.mapInPandas(lambda b: _links(b, similarity), "a long, b long")
     classes = components(links)
 
