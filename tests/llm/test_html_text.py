@@ -26,6 +26,13 @@ def test_page(spark):
     assert html_text.main_text(pages.limit(0)).collect() == []
 
 
+def test_unclosed_unseen_element():
+    """What a button or drawing without an end tag hides ends with the block around it."""
+    for tag in ("button", "select", "svg", "object", "canvas", "noscript"):
+        page = html_text.Page(f"<article><p>One<{tag}>hidden</p><p>Two</p><div><{tag}><p>hidden</p></{tag}>Three</div></article>")
+        assert [text for _, text in page.segments] == ["One", "Two", "Three"]
+
+
 def test_held_out_accuracy():
     model = html_text.Model(labelled_pages(1200, seed=1))
     right = total = 0

@@ -38,7 +38,7 @@ class Page(HTMLParser):
         self.parent, self.clues, self.main = [-1], [{"root"}], [None]
         self.length, self.linked = [0], [0]
         self.segments: list[tuple[int, str]] = []
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, element, and the unseen elements around it
         self.unseen = self.links = 0
         self.text: list[str] = []
         self.feed(html)
@@ -50,6 +50,11 @@ class Page(HTMLParser):
             self.segments.append((self.open[-1][1], text))
         self.text = []
 
+    def leave(self, k: int) -> None:
+        """Close the open blocks from the k-th on, with any unseen element left open inside them."""
+        self.unseen = min(self.unseen, self.open[k][2])
+        del self.open[k:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN:
             self.unseen += 1
@@ -64,12 +69,12 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         if self.open[-1][0] == "p":
-            self.open.pop()
+            self.leave(-1)
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in HOLDERS or tag not in CLOSED_BY:
                 break
             if self.open[k][0] in CLOSED_BY[tag]:
-                del self.open[k:]
+                self.leave(k)
                 if tag != "tr":
                     break
         given = dict(attrs)
@@ -80,7 +85,7 @@ class Page(HTMLParser):
         self.main.append(int(given["data-main"]) if given.get("data-main") in ("0", "1") else self.main[up])
         self.length.append(0)
         self.linked.append(0)
-        self.open.append((tag, len(self.parent) - 1))
+        self.open.append((tag, len(self.parent) - 1, self.unseen))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
@@ -91,7 +96,7 @@ class Page(HTMLParser):
             self.flush()
             for k in range(len(self.open) - 1, 0, -1):
                 if self.open[k][0] == tag:
-                    del self.open[k:]
+                    self.leave(k)
                     break
 
     def handle_data(self, data: str) -> None:
