@@ -91,7 +91,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shing
 
     # Places of the items' shingles in the documents; a pass for each length, of which short items alone add any.
     tokens = docs.select("id", words(F.col("text")).alias("tokens")).select("id", F.size("tokens").alias("n"), "tokens")
-    grams = parts.select("gram").distinct()
+    grams = staged(parts.select("gram").distinct(), "shingle-hashes")
     places = staged(reduce(DataFrame.union, [_explode_shingles(tokens, size).join(grams, "gram", "left_semi") for size in sizes]), "shingle-places")
 
     uses = places.groupBy("gram").agg(F.count("*").alias("uses"))
