@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import hexwords as hx
 from ..functions.events import MAX_TOPIC_ARGS, N_SLOTS, SPEC_SCHEMA, spec_rows
+from .route import event_table_name
 
 KEY = ["transaction_hash", "log_index"]
 
@@ -89,38 +90,35 @@ def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:
     return df.select("transaction_hash", "log_index", "block_number", "address", "event", "args")
 
 
-def unique_logs(logs: DataFrame, specs: DataFrame, storable: DataFrame | None = None,
-                only_storable: bool = False) -> DataFrame:
+def unique_logs(logs: DataFrame, specs: DataFrame, registry: DataFrame | None = None,
+                only_stored: bool = False) -> DataFrame:
     """One decoded row per log key ``(transaction_hash, log_index)``.
 
-    Copies collapse to one, a decodable copy winning.  When ``storable``
-    (``address`` of every pool, pair and factory) is given, a decodable log of
-    one of those contracts also wins over a different log that collides with it
-    on the key (a null log index read as 0 can collide with a token log of the
-    same transaction), so a pool event is never lost to a token log.  Among
-    equally good rows the smallest address wins, then the earliest block, the
-    event name and the payload text, so the result is deterministic.  The aggregation is
-    partial per partition before the shuffle, so replayed stretches shrink
-    map-side.  Only the raw log columns cross the shuffle: the layout columns
-    (signature, slot names and kinds) are attached again after it by the same
-    broadcast join, and arguments are decoded after de-duplication.
-
-    ``only_storable`` keeps just the decodable logs of ``storable`` contracts
-    before the shuffle.  For every key that has such a log the winner is the
-    same as in the full de-duplication (those rows rank first), so jobs that
-    only read stored events skip shuffling all other traffic.
+    Copies collapse to one, a decodable copy winning.  Different logs can share
+    a key, since a null log index reads as 0.  When ``registry`` (``address,
+    design`` of every pool and pair) is given, a log that has an event table wins
+    over every log that has none, so no stored event is lost to another log.
+    Among equally good rows the smallest address wins, then the earliest block,
+    the event name and the payload text, so the result is deterministic.  The
+    aggregation is partial per partition before the shuffle, so replayed
+    stretches shrink map-side.  Only the raw log columns cross the shuffle: the
+    layout columns (signature, slot names and kinds) are attached again after it
+    by the same broadcast join, and arguments are decoded after de-duplication.
+
+    ``only_stored`` keeps just the logs with an event table before the
+    shuffle.  For every key that has such a log the winner is the same as in the
+    full de-duplication (those rows rank first), so jobs that only read stored
+    events skip shuffling all other traffic.
     """
     cleaned = clean_logs(logs)
     df = classify_logs(cleaned, specs)
+    out = KEY + [c for c in df.columns if c not in KEY]
     rank = [(~F.col("decoded")).alias("undecoded")]
-    if storable is not None:
-        known = storable.select("address").distinct()
-        if only_storable:
-            df = df.filter(F.col("decoded")).join(known, "address", "left_semi")
-        else:
-            df = df.join(known.withColumn("_storable", F.lit(True)), "address", "left")
-            rank.append(F.coalesce(~(F.col("_storable") & F.col("decoded")), F.lit(True)).alias("not_stored"))
-    out = KEY + [c for c in df.columns if c not in KEY and c != "_storable"]
+    if registry is not None:
+        df = df.join(registry, "address", "left").withColumn("_table", event_table_name())
+        rank.insert(0, F.col("_table").isNull().alias("not_stored"))
+        if only_stored:
+            df = df.filter(F.col("_table").isNotNull())
     payload = [c for c in cleaned.columns if c not in KEY]
     best = F.min_by(F.struct(*payload), F.struct(*rank, "address", "block_number", "event", "data"))
     dedup = df.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*")

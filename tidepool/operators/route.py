@@ -45,9 +45,8 @@ def contract_registry(factory_pools: DataFrame, call_pools: DataFrame) -> DataFr
             .select("address", F.coalesce("f_design", "c_design").alias("design")))
 
 
-def assign_tables(unique: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``event_table`` (null when the log is not stored) and ``design``."""
-    df = unique.join(registry, "address", "left")
+def event_table_name() -> Column:
+    """The table that a classified log with its emitter's ``design`` belongs to; null when it is not stored."""
     ev, design, spec = F.col("event"), F.col("design"), F.col("spec_design")
     pool_case = F.when(spec == "token", F.concat(F.lit("pool_"), F.lower(ev)))
     for name, table in _POOL_EVENTS.items():
@@ -55,14 +54,19 @@ def assign_tables(unique: DataFrame, registry: DataFrame) -> DataFrame:
     pair_case = F.when(spec == "token", F.concat(F.lit("pair_"), F.lower(ev)))
     for name, table in _PAIR_EVENTS.items():
         pair_case = pair_case.when((spec == "pair") & (ev == name), F.lit(table))
-    table = (F.when(ev == "PoolCreated", F.lit("factory_pool_created"))
-             .when(ev == "PairCreated", F.lit("factory_pair_created"))
-             .when(design == "pool", pool_case)
-             .when(design == "pair", pair_case))
-    pool = (F.when(ev == "PoolCreated", arg("pool"))
-            .when(ev == "PairCreated", arg("pair"))
+    return (F.when(ev == "PoolCreated", F.lit("factory_pool_created"))
+            .when(ev == "PairCreated", F.lit("factory_pair_created"))
+            .when(design == "pool", pool_case)
+            .when(design == "pair", pair_case))
+
+
+def assign_tables(unique: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``event_table`` (null when the log is not stored) and ``design``."""
+    pool = (F.when(F.col("event") == "PoolCreated", arg("pool"))
+            .when(F.col("event") == "PairCreated", arg("pair"))
             .otherwise(F.col("address")))
-    return df.withColumn("event_table", table).withColumn("pair_address", pool)
+    return (unique.join(registry, "address", "left").withColumn("event_table", event_table_name())
+            .withColumn("pair_address", pool))
 
 
 def creation_events(unique: DataFrame) -> DataFrame:
@@ -212,6 +216,11 @@ def factory_events(created: DataFrame) -> DataFrame:
                           F.when(pool, hx.try_cast(arg("tickSpacing"), "int")).alias("tick_spacing"))
 
 
+def emitter_column(table: str) -> str:
+    """The column of an event table that holds the contract which emitted the log."""
+    return "factory_address" if table in FACTORY_TABLES else "pair_address"
+
+
 def event_table(stored: DataFrame, table: str) -> DataFrame:
     """Any stored table by name."""
     if table in POOL_TABLES:

@@ -14,9 +14,10 @@ from ..operators import decode as D
 from ..operators import metadata as MD
 from ..operators import route as R
 from ..session import scratch_dir
-from .store import TableStore, stored_table
+from .store import SUPERSEDED, TableStore, read_events, stored_table
 from .warehouse import Warehouse
 
+KEY = D.KEY
 EVENT_TABLES = R.POOL_TABLES + R.PAIR_TABLES + R.FACTORY_TABLES
 SWAP_COLUMNS = ["transaction_hash", "log_index", "block_number", "pair_address", "sender", "recipient",
                 "amount0_raw", "amount1_raw", "amount0", "amount1", "abs_amount0", "abs_amount1",
@@ -143,31 +144,60 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def route_batch(w: Warehouse) -> DataFrame:
-    """Decode, de-duplicate and route the warehouse's logs, staged once as files."""
-    return stage(w.spark, w.assigned.select(*STAGE_COLUMNS), "routed-batch")
+    """Decode, de-duplicate and route the warehouse's logs, staged once as files with a folder for each event table."""
+    path = scratch_dir(w.spark, "routed-batch")
+    routed = w.assigned.select(*STAGE_COLUMNS)
+    routed.write.partitionBy("event_table").parquet(path)
+    return w.spark.read.schema(routed.schema).parquet(path)
 
 
 def store_routed(staged: DataFrame, store: TableStore, count: bool = True) -> dict[str, int | None]:
     """Append staged rows to their event tables and the rest to ``quarantine``; rows added per table.
 
-    Every append is an anti-join on the log key, so replaying the same logs
-    adds nothing, and a key first set aside can still be stored when a
-    decodable copy arrives later.  ``count=False`` skips counting what each
-    append added (the counts are then None).
+    An append adds each log once, so replaying the same logs adds nothing, and
+    a key first set aside can still be stored when a decodable copy arrives
+    later.  Where the batch and earlier ones hold different logs under one key,
+    the losers are noted and no longer read (``settle_shared_keys``).
+    ``count=False`` skips counting what each append added (the counts are then None).
     """
     stored = staged.filter(F.col("event_table").isNotNull())
+    filled = any(store.read(name) is not None for name in EVENT_TABLES)
     added = {}
     for name in EVENT_TABLES:
-        added[name] = store.append_new(name, R.event_table(stored, name), ["transaction_hash", "log_index"],
+        added[name] = store.append_new(name, R.event_table(stored, name), [*KEY, "block_number", R.emitter_column(name)],
                                        unique=True, count=count)
+    if filled:  # a batch alone has one log for each key
+        settle_shared_keys(store, stored.select(*KEY))
     rejected = (staged.filter(F.col("event_table").isNull())
-                .select("transaction_hash", "log_index", "block_number", "address", "topics", "data",
-                        R.quarantine_reason().alias("reason")))
-    added["quarantine"] = store.append_new("quarantine", rejected, ["transaction_hash", "log_index"], unique=True,
-                                           count=count)
+                .select(*KEY, "block_number", "address", "topics", "data", R.quarantine_reason().alias("reason")))
+    added["quarantine"] = store.append_new("quarantine", rejected, KEY, unique=True, count=count)
     return added
 
 
+def settle_shared_keys(store: TableStore, keys: DataFrame) -> None:
+    """Note which stored events lose their key to another stored event, among ``keys``.
+
+    The order is that of ``unique_logs``: smallest emitter, then block, then
+    event name.  It does not depend on arrival, so batches in any order leave
+    the same events.  Only keys are read, and only keys with several events are written.
+    """
+    logs = None
+    for name in EVENT_TABLES:
+        df = store.read(name)
+        if df is not None:
+            df = df.select(*KEY, F.col(R.emitter_column(name)).alias("emitter"), "block_number",
+                           F.lit(name.partition("_")[2]).alias("event"), F.lit(name).alias("event_table"))
+            logs = df if logs is None else logs.unionByName(df)
+    if logs is None:
+        return
+    rank = F.struct("emitter", "block_number", "event", "event_table")
+    shared = (logs.join(keys, KEY, "left_semi").groupBy(*KEY).agg(F.collect_set(rank).alias("logs"))
+              .filter(F.size("logs") > 1).select(*KEY, F.explode(F.slice(F.array_sort("logs"), 2, F.size("logs"))).alias("l"))
+              .select(*KEY, "l.event_table", "l.emitter", "l.block_number"))
+    store.append_new(SUPERSEDED, shared, [*KEY, "event_table", "emitter", "block_number"], block_col=None, unique=True,
+                     count=False)
+
+
 def ingest_into(w: Warehouse, store: TableStore, count: bool = True) -> dict[str, int | None]:
     """Route the warehouse's logs into the store's event tables; returns rows added per table."""
     return store_routed(route_batch(w), store, count)
@@ -177,7 +207,7 @@ def read_stored(store: TableStore) -> DataFrame:
     """All stored events as (event_table, key, block, pool)."""
     out = None
     for name in EVENT_TABLES:
-        df = store.read(name)
+        df = read_events(store, name)
         if df is None:
             continue
         df = df.select(F.lit(name).alias("event_table"), "transaction_hash", "log_index", "block_number",

@@ -19,7 +19,7 @@ from ..operators import metadata as MD
 from ..operators import route as R
 from ..session import scratch_dir
 from .ingest import EVENT_TABLES, ingest_into
-from .store import TableStore, stored_table
+from .store import TableStore, read_events, stored_table
 from .warehouse import Warehouse
 
 BLOCKS_PER_DAY = 7_200  # 24 hours of 12-second blocks
@@ -32,7 +32,7 @@ REGISTRY_HEAD_MARGIN = 10  # a registry this close to the head is current
 
 def stored_factory_events(store: TableStore, w: Warehouse) -> DataFrame | None:
     """Creation events already in the store, shaped like ``Warehouse.factory_events``."""
-    parts = [store.read(n) for n in R.FACTORY_TABLES]
+    parts = [read_events(store, n) for n in R.FACTORY_TABLES]
     parts = [p for p in parts if p is not None]
     if not parts:
         return None

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..operators.route import emitter_column
 from ..operators.store import block_bucket, new_rows
 
 T = TypeVar("T")
@@ -105,9 +106,22 @@ class TableStore:
         return self.spark.read.parquet(f"{self.path(name)}/v={v}")
 
 
+SUPERSEDED = "superseded"  # stored events that lost their log key to another stored event
+
+
+def read_events(store: TableStore, name: str) -> DataFrame | None:
+    """An event table without the events that lost their key, or None when nothing was written yet."""
+    df, lost = store.read(name), store.read(SUPERSEDED)
+    if df is None or lost is None:
+        return df
+    keys = ["transaction_hash", "log_index", "block_number", emitter_column(name)]
+    lost = lost.filter(F.col("event_table") == name).withColumnRenamed("emitter", emitter_column(name))
+    return df.join(lost.select(*keys), keys, "left_anti")
+
+
 def stored_table(store: TableStore, name: str, template: DataFrame) -> DataFrame:
     """An event table as stored, or an empty frame shaped like ``template`` when none was written."""
-    df = store.read(name)
+    df = read_events(store, name)
     if df is None:
         return template.limit(0)
     return df.select(*template.columns)

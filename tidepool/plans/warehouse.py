@@ -71,8 +71,8 @@ class Warehouse:
 
     @cached_property
     def unique_logs(self) -> DataFrame:
-        """One decoded row per log key (removed logs dropped), pool and pair events winning key collisions."""
-        return decode.unique_logs(self.logs, self.specs, self.storable_addresses)
+        """One decoded row per log key (removed logs dropped), logs with an event table winning key collisions."""
+        return decode.unique_logs(self.logs, self.specs, self.contracts)
 
     @cached_property
     def factory_events(self) -> DataFrame:
@@ -108,9 +108,9 @@ class Warehouse:
 
     @cached_property
     def stored_plan(self) -> DataFrame:
-        """Stored events only, as a lazy plan.  De-duplicates just the decodable logs of pools, pairs
-        and factories, which picks the same row per stored key as the full de-duplication in ``assigned``."""
-        cand = decode.unique_logs(self.logs, self.specs, self.storable_addresses, only_storable=True)
+        """Stored events only, as a lazy plan.  De-duplicates just the logs that have an event table,
+        which picks the same row per stored key as the full de-duplication in ``assigned``."""
+        cand = decode.unique_logs(self.logs, self.specs, self.contracts, only_stored=True)
         return route.assign_tables(cand, self.contracts).filter(F.col("event_table").isNotNull())
 
     @cached_property
