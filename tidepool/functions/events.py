@@ -57,28 +57,34 @@ def kind_of(sol_type: str) -> str:
     return "int" if sol_type.startswith("int") else "uint"
 
 
-def spec_rows() -> list[tuple]:
-    """One row per standard event with its topic and per-slot layout.
+def slot_layout(args) -> tuple[int, int, list, list, list[int]]:
+    """Where an event's ``(name, type, indexed)`` arguments stand.
 
-    Slots 0-2 are topics[1..3]; slots 3-7 are data words 0-4.  For each slot
-    the row gives the argument name (null when unused) and its kind.
+    Slots 0-2 are topics[1..3]; slots 3-7 are data words 0-4.  Returns the number
+    of indexed and other arguments, each slot's argument name (null when unused)
+    and kind, and the slot of each argument.
     """
+    names, kinds = [None] * N_SLOTS, [None] * N_SLOTS
+    order = []
+    t_i = d_i = 0
+    for arg_name, sol_type, indexed in args:
+        if indexed:
+            slot = t_i
+            t_i += 1
+        else:
+            slot = MAX_TOPIC_ARGS + d_i
+            d_i += 1
+        names[slot], kinds[slot] = arg_name, kind_of(sol_type)
+        order.append(slot)
+    return t_i, d_i, names, kinds, order
+
+
+def spec_rows() -> list[tuple]:
+    """One row per standard event with its topic and per-slot layout."""
     rows = []
     for design, name, args in STANDARD_EVENTS:
-        names, kinds = [None] * N_SLOTS, [None] * N_SLOTS
-        order = []
-        t_i = d_i = 0
-        for arg_name, sol_type, indexed in args:
-            if indexed:
-                slot = t_i
-                t_i += 1
-            else:
-                slot = MAX_TOPIC_ARGS + d_i
-                d_i += 1
-            names[slot], kinds[slot] = arg_name, kind_of(sol_type)
-            order.append(slot)
         sig = signature(name, args)
-        rows.append((keccak_hex(sig), design, name, sig, t_i, d_i, names, kinds, order))
+        rows.append((keccak_hex(sig), design, name, sig, *slot_layout(args)))
     return rows
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import abi_decode as AD
 from ..operators import catalog as C
 from ..operators import decode as D
 from ..operators import metadata as MD
@@ -56,6 +57,12 @@ def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.decode_logs(w.raw.chain_logs, w.specs)
 
 
+def decode_logs_by_abi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log, read with the ABI stored for its own contract."""
+    raw = Warehouse.open(spark, data_dir).raw
+    return AD.decode_logs_by_abi(raw.chain_logs, raw.contract_abis)
+
+
 def event_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.event_signatures(Warehouse.open(spark, data_dir).raw.contract_abis)
 
