@@ -22,6 +22,8 @@ SCALED_COLUMNS = {
     "pool_mint": [("amount0_raw", "amount0", 0, "abs_amount0"), ("amount1_raw", "amount1", 1, "abs_amount1")],
     "pool_burn": [("amount0_raw", "amount0", 0, "abs_amount0"), ("amount1_raw", "amount1", 1, "abs_amount1")],
     "pool_collect": [("amount0_raw", "amount0", 0, "abs_amount0"), ("amount1_raw", "amount1", 1, "abs_amount1")],
+    "pool_flash": [("amount0_raw", "amount0", 0, None), ("amount1_raw", "amount1", 1, None),
+                   ("paid0_raw", "paid0", 0, None), ("paid1_raw", "paid1", 1, None)],
     "pool_transfer": [("value_raw", "value", None, "abs_value")],
     "pair_transfer": [("value", "value_normalized", None, None)],
     "pair_swap": [("amount0_in", "amount0_in_normalized", 0, None), ("amount1_in", "amount1_in_normalized", 1, None),
@@ -124,6 +126,34 @@ def daily_volume(swaps: DataFrame) -> DataFrame:
             .agg(F.sum("abs_amount0").alias("volume"), F.count("*").alias("swaps")))
 
 
+def fee_income(swaps: DataFrame, flashes: DataFrame, meta: DataFrame) -> DataFrame:
+    """Fees that providers earned per pool, UTC day and token, from scaled and timed swaps and flash loans.
+
+    A swap pays ``fee_tier`` millionths of the token that comes in; a flash loan
+    pays what is returned on top.  Both fees are null while the pool's tier is unknown.
+    """
+    day = utc_day("block_timestamp").alias("day")
+    zero, one = F.lit(0.0), F.lit(1)
+    events = (swaps.select("pair_address", day, F.greatest("amount0", zero).alias("in0"), F.greatest("amount1", zero).alias("in1"),
+                           zero.alias("paid0"), zero.alias("paid1"), one.alias("swap"))
+              .union(flashes.select("pair_address", day, zero, zero, "paid0", "paid1", F.lit(0))))
+    sums = events.groupBy("pair_address", "day").agg(*[F.sum(c).alias(c) for c in ("in0", "in1", "paid0", "paid1")],
+                                                     F.sum("swap").alias("swaps"), F.sum(1 - F.col("swap")).alias("flashes"))
+    fees = [(F.col(f"in{i}") * F.col("fee_tier") / 1_000_000 + F.col(f"paid{i}")).alias(f"fees_token{i}") for i in (0, 1)]
+    return (sums.join(meta.select("pair_address", "fee_tier"), "pair_address", "left")
+            .select("pair_address", "day", *fees, "swaps", "flashes"))
+
+
+def price_candles(swaps: DataFrame) -> DataFrame:
+    """First, highest, lowest and last price per pool and UTC hour, with swap count and volume, from scaled and timed swaps."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("block_timestamp") / 3600) * 3600)
+    order = F.struct("block_number", "log_index", "transaction_hash")
+    priced = swaps.withColumn("price", hx.price_from_sqrt(F.col("sqrt_price_x96"))).filter("price IS NOT NULL")
+    return priced.groupBy("pair_address", hour.alias("hour")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.count("*").alias("swaps"), F.sum("abs_amount0").alias("volume"))
+
+
 def price_series(swaps: DataFrame, meta: DataFrame) -> DataFrame:
     """Per swap: time, raw price from the square root, and a decimal-adjusted price."""
     m = _decimals(meta)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import market as M
 from ..operators import pairs as P
+from ..operators import positions as PO
 from ..session import scratch_dir
 from .store import TableStore
 from .warehouse import Warehouse
@@ -125,3 +126,26 @@ def pair_transfers(spark: SparkSession, data_dir: str, start: int | None = None,
 def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse.open(spark, data_dir)
     return P.metadata_coverage(w.table("pair_transfer"), w.pool_metadata)
+
+
+def fee_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What liquidity providers earned per pool, day and token."""
+    w = Warehouse.open(spark, data_dir)
+    return M.fee_income(w.timed("pool_swap"), w.timed("pool_flash"), w.pool_metadata)
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price per pool and hour."""
+    return M.price_candles(Warehouse.open(spark, data_dir).timed("pool_swap"))
+
+
+def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market depth: how much liquidity stands at each stretch of ticks."""
+    w = Warehouse.open(spark, data_dir)
+    return PO.liquidity_profile(*[w.table(f"pool_{name}") for name in ("mint", "burn", "swap")])
+
+
+def liquidity_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position with its deposits, withdrawals and share of the liquidity in use."""
+    w = Warehouse.open(spark, data_dir)
+    return PO.liquidity_positions(*[w.table(f"pool_{name}") for name in ("mint", "burn", "collect", "swap")])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import liquidity as L
+from ..operators import owners as O
 from ..session import scratch_dir
 from .warehouse import Warehouse
 
@@ -136,3 +137,9 @@ def ownership_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = spark.read.parquet(f"{out_dir}/ownership_shares")
     L.concentration_hhi(stored).write.mode("overwrite").parquet(f"{out_dir}/concentration_hhi")
     return L.concentration_summary(spark.read.parquet(f"{out_dir}/concentration_hhi"))
+
+
+def linked_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owns each pair when addresses that passed shares among themselves count as one owner."""
+    w = Warehouse.open(spark, data_dir)
+    return O.linked_ownership(w.table("pair_transfer"), w.contracts)
