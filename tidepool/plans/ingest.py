@@ -151,7 +151,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def route_batch(w: Warehouse) -> DataFrame:
-    """Decode, de-duplicate and route the warehouse's logs, staged once as files with a folder for each event table."""
+    """Decode, de-duplicate and route the warehouse's logs, written once with a folder for each event table."""
     path = scratch_dir(w.spark, "routed-batch")
     routed = w.assigned.select(*STAGE_COLUMNS)
     routed.write.partitionBy("event_table").parquet(path)

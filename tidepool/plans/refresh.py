@@ -61,9 +61,9 @@ def _template(w: Warehouse, name: str) -> DataFrame:
 
 # -- steps ----------------------------------------------------------------------
 
-def refresh_metadata(w: Warehouse, store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Merge fresh pool metadata and token lookups into the stored versions; returns both, read back."""
-    fresh = w.pool_metadata
+def refresh_metadata(w: Warehouse, store: TableStore, pools: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge fresh metadata of all pools (or ``pools``) and token lookups into the stored versions; returns both, read back."""
+    fresh = w.pool_metadata if pools is None else w.pool_metadata.join(pools, "pair_address", "left_semi")
     old = store.current("pair_metadata")
     meta = store.replace("pair_metadata", fresh if old is None else MD.upsert_replace(old, fresh, ["pair_address"]))
     calls = w.raw.metadata_calls
@@ -108,6 +108,17 @@ def _enriched(store: TableStore, w: Warehouse, meta: DataFrame, names, touched:
     return out
 
 
+def refresh_enriched(store: TableStore, w: Warehouse, meta: DataFrame, names: list[str], pools: DataFrame) -> dict[str, DataFrame]:
+    """New versions of the enriched tables in which the events of ``pools`` are made anew; all others stay."""
+    out = {}
+    for name, fresh in _enriched(store, w, meta, names, pools).items():
+        old = store.current(f"{name}_enriched")
+        if old is not None:
+            fresh = old.join(pools, "pair_address", "left_anti").unionByName(fresh)
+        out[name] = store.replace(f"{name}_enriched", fresh)
+    return out
+
+
 # -- jobs -----------------------------------------------------------------------
 
 def run_full_refresh(spark: SparkSession, data_dir: str, store_dir: str, start: int | None = None,
@@ -167,7 +178,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, blocks: in
     touched_all = store.replace("touched_pools", touched_all)
     touched = touched_all.select("pair_address")
 
-    enriched = _enriched(store, w, meta, ACTIVITY_TABLES, touched)
+    names = [name for name in EVENT_TABLES if not name.startswith("factory_")]
+    enriched = {name: df.join(touched, "pair_address", "left_semi")
+                for name, df in refresh_enriched(store, w, meta, names, touched).items()}
     old_summary, old_state = store.current("pool_summary"), store.current("pool_current_state")
     due = touched  # and pools that have no summary row yet, such as new ones without events
     if old_summary is not None:
