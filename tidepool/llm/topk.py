@@ -66,12 +66,15 @@ def _matrix(row: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row.ids, np.int64), np.pad(m, ((0, 0), (0, width - row.width)))
 
 
+_integers = np.frompyfunc(int, 1, 1)  # Python's integers, exact at any size
+
+
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact products of whole-number rows, in the smallest type that holds them."""
     bound = np.sqrt((a * a).sum(axis=1).max() * (b * b).sum(axis=1).max())
     if bound < 1 << 24:
         return a.astype(np.float32) @ b.astype(np.float32).T
-    return a @ b.T if bound < 1 << 53 else a.astype(object).dot(b.astype(object).T)
+    return a @ b.T if bound < 1 << 53 else _integers(a).dot(_integers(b).T)
 
 
 def search(queries: pd.DataFrame, blocks: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -113,7 +116,7 @@ def search(queries: pd.DataFrame, blocks: pd.DataFrame, k: int) -> pd.DataFrame:
                 top = np.lexsort((near, -score))[:k]
                 best[i] = score[top], near[top]
                 if len(top) == k:
-                    least[i] = best[i][0][-1]
+                    least[i] = np.nextafter(float(best[i][0][-1]), -np.inf)  # not above the score, which may have more digits
         counts = [len(b[0]) for b in best]
         found.append(pd.DataFrame({"query_id": np.repeat(query_ids, counts), "vec_id": np.concatenate([b[1] for b in best]), "score": np.concatenate([b[0] for b in best])}))
     return pd.concat(found)
@@ -144,10 +147,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every:
     """The ``k`` best partners of each embedding whose id ``every`` divides, by products of coordinates in 64ths.
 
     Vectors with missing or non-finite components, or without id, take no part;
-    of several under one id the smallest counts.
+    of several under one id the smallest counts.  An empty vector counts as zero.
     """
-    vectors = (spark.read.parquet(f"{data_dir}/embeddings.parquet").filter("vec_id IS NOT NULL AND embedding IS NOT NULL AND size(embedding) > 0")
-               .select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
+    vectors = (spark.read.parquet(f"{data_dir}/embeddings.parquet").filter("vec_id IS NOT NULL AND embedding IS NOT NULL")
+               .select("vec_id", F.expr("if(size(embedding) = 0, array(0D), cast(embedding AS array<double>))").alias("e"))
                .filter("forall(e, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
                .select(F.col("vec_id").cast("long").alias("vec_id"), F.expr("transform(e, x -> double(floor(64 * x)))").alias("vector"))
                .groupBy("vec_id").agg(F.min("vector").alias("vector")))
