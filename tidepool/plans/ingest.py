@@ -231,8 +231,9 @@ def ingest_pool_events(spark: SparkSession, data_dir: str, store_dir: str | None
     from .quality import coverage_ledger
     w = Warehouse.open(spark, data_dir)
     store = TableStore(spark, store_dir or scratch_dir(spark, "event-store"))
-    ingest_into(w, store, count=False)
-    store.replace("coverage", coverage_ledger(w))
+    routed = route_batch(w)
+    store_routed(routed, store, count=False)
+    store.replace("coverage", coverage_ledger(w, logs=routed))
     return read_stored(store)
 
 

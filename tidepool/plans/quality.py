@@ -83,11 +83,15 @@ def coverage_gaps(spark: SparkSession, data_dir: str, start: int = SPAN_START_BL
             .agg(F.array_sort(F.collect_list("pair_address")).alias("pools")))
 
 
-def coverage_ledger(w: Warehouse, start: int = SPAN_START_BLOCK, chunk: int = CHUNK_BLOCKS) -> DataFrame:
-    """Events found per (pool, chunk) from each pool's first event to the head, zeros included."""
+def coverage_ledger(w: Warehouse, start: int = SPAN_START_BLOCK, chunk: int = CHUNK_BLOCKS,
+                    logs: DataFrame | None = None) -> DataFrame:
+    """Events found per (pool, chunk) from each pool's first event to the head, zeros included.
+
+    ``logs`` are the warehouse's unique logs where a job has already written them down.
+    """
     head = w.raw.chain_logs.agg(F.max("block_number")).scalar()
     pools = w.contracts.select(F.col("address").alias("pair_address"))
-    ev = (w.unique_logs.filter(F.col("decoded"))
+    ev = ((w.unique_logs if logs is None else logs).filter(F.col("decoded"))
           .join(pools.withColumnRenamed("pair_address", "address"), "address", "left_semi")
           .select(F.col("address").alias("pair_address"), "block_number", "transaction_hash", "log_index"))
     firsts = ev.groupBy("pair_address").agg(F.min("block_number").alias("first"))
