@@ -33,6 +33,13 @@ def test_unclosed_unseen_element():
         assert [text for _, text in page.segments] == ["One", "Two", "Three"]
 
 
+def test_article_without_an_element_of_its_own():
+    """Paragraphs of any length that stand in the body, between a menu and a footer."""
+    text = ["Head line", "First paragraph of the text.", "Short.", "Words of a longer paragraph, again. " * 9]
+    page = "<html><body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><h1>" + "</h1><p>".join(text[:2]) + "</p><p>" + "</p><p>".join(text[2:]) + "</p><footer>Copyright</footer></body></html>"
+    assert html_text.default_model().extract(page).split("\n") == [t.strip() for t in text]
+
+
 def test_held_out_accuracy():
     model = html_text.Model(labelled_pages(1200, seed=1))
     right = total = 0

@@ -15,9 +15,9 @@ from tidepool.llm import pieces
 
 
 def test_equals_library(spark):
-    """Runs of spaces, line breaks, unknown characters, repeated syllables, a word of 5,000 characters, and null."""
+    """Runs of spaces, line breaks, unknown characters, repeated syllables, words of thousands of characters, and null."""
     rng = random.Random(4)
-    texts = ["", " ", "  a  b ", "▁x▁▁y", "\n\n\t", "漢字 ê𝄞 🙂🙂", "thethethe " * 3, "ab" * 2500, "nul \0 byte", "same", "same"]
+    texts = ["", " ", "  a  b ", "▁x▁▁y", "\n\n\t", "漢字 ê𝄞 🙂🙂", "thethethe " * 3, "ab" * 2500, "".join(rng.choice(["the", "ing", "str", "a", "Q7"]) for _ in range(4000)), "nul \0 byte", "same", "same"]
     texts += ["".join(rng.choice("abthe in\n▁é🙂.,0 ") for _ in range(rng.randint(0, 150))) for _ in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id int, text string").selectExpr("*", "'own' AS ids", "1 AS decoded")
     got = {r.doc_id: r for r in pieces.decode(pieces.encode(docs)).collect()}

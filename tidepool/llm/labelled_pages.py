@@ -37,7 +37,7 @@ def _beside(rng: random.Random, start: str) -> str:
 
 
 def labelled_pages(pages: int = 1500, seed: int = 17) -> list[str]:
-    """Pages with one main element, several beside it, and sometimes one inside it."""
+    """Pages with one main element, several beside it, and sometimes one inside it; on some the article has no element of its own."""
     rng = random.Random(seed)
     out = []
     for _ in range(pages):
@@ -52,8 +52,10 @@ def labelled_pages(pages: int = 1500, seed: int = 17) -> list[str]:
             blocks.insert(rng.randrange(len(blocks) + 1), _beside(rng, rng.choice(BESIDE)))
         around = [_beside(rng, s) for s in rng.sample(BESIDE, rng.randint(2, 8))]
         cut = rng.randrange(len(around) + 1)
-        inside = "".join(around[:cut]) + _element(rng, rng.choice(MAIN), 1, "".join(blocks)) + "".join(around[cut:])
+        bare = rng.random() < 0.25  # the page's body holds the article directly
+        main = "".join(blocks) if bare else _element(rng, rng.choice(MAIN), 1, "".join(blocks))
+        inside = "".join(around[:cut]) + main + "".join(around[cut:])
         if rng.random() < 0.5:
             inside = f"<div class={rng.choice(['wrapper', 'container', 'page', 'layout', 'row'])}>{inside}</div>"
-        out.append(f"<html><body>{inside}</body></html>")
+        out.append(f"<html><body{' data-main=1' if bare else ''}>{inside}</body></html>")
     return out

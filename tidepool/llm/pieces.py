@@ -1,10 +1,11 @@
 """SentencePiece BPE encoding in vectorised merge rounds, and decoding.
 
-A text falls apart into words that no piece of the vocabulary crosses.  The
+A text falls apart into words that no piece of the vocabulary crosses, and a word
+wherever no piece holds its two neighbouring characters.  The
 symbols of all new words lie in one flat array.  A round finds each word's best
-pair by a segmented minimum over pair ranks, merges the leftmost such pair of
-every word at once, and closes the gaps; words without a pair leave the array.
-The ids equal those of the sentencepiece library.
+pair by a segmented minimum over pair ranks, merges it at all its places in all
+words at once, from the left, and closes the gaps; words without a pair leave the
+array.  The ids equal those of the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from .chunks import ChunkEncoder
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-LONG_WORD = 1000  # symbols; merging one pair a round would take too many rounds beyond
 _NONE = np.int64(1 << 62)
 
 
@@ -55,7 +55,30 @@ class PieceModel:
                     merges[a << 32 | b] = (rank[sp.get_score(i)], i)
         self.pairs = np.array(sorted(merges), np.int64)
         self.ranks, self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int64).T
-        self.encode = ChunkEncoder(_words, self._encode_words)
+        inside = {(p[k], p[k + 1]) for p in ids for k in range(len(p) - 1)}
+        self.inside = np.array(sorted(int(self.char[ord(a)]) << 32 | int(self.char[ord(b)]) for a, b in inside), np.int64)
+        self.alone = self._lone_merges()
+        self.encode = ChunkEncoder(_words, self._merge)
+
+    def _lone_merges(self) -> np.ndarray:
+        """Merges whose result can form a pair of the same or a better rank with a neighbour.
+
+        The library would go on with that pair before the next place, so such
+        a merge takes one place a round.  A neighbour that had a better pair
+        with the part next to it would have been merged before, and does not count.
+        """
+        made = np.argsort(self.merged, kind="stable")
+        alone = np.zeros(len(self.pairs), bool)
+        left, right = self.pairs >> 32, self.pairs & 0xFFFFFFFF
+        for inner, outer, follows in ((left, right, True), (right, left, False)):
+            first, last = (np.searchsorted(self.merged[made], inner, side) for side in ("left", "right"))
+            entry = np.repeat(np.arange(len(inner)), last - first)
+            merge = made[np.arange(len(entry)) - np.repeat(np.cumsum(last - first) - last, last - first)]
+            early = self.ranks[entry] <= self.ranks[merge]
+            entry, merge = entry[early], merge[early]
+            before = self._look_up(right[merge], outer[entry]) if follows else self._look_up(outer[entry], left[merge])
+            alone[merge[(before < 0) | (self.ranks[before] >= self.ranks[merge])]] = True
+        return alone
 
     def _look_up(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Index of each pair's merge, or -1."""
@@ -63,25 +86,25 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, at, -1)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words in a row, each with a space before it, and their number."""
-        if any(len(w) >= LONG_WORD for w in words):
-            parts = [np.array(self.library.encode(w), np.int32) if len(w) >= LONG_WORD else self._merge([w])[0] for w in words]
-            return np.concatenate(parts), np.array([len(p) for p in parts])
-        return self._merge(words)
-
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in a row, each with a space before it, and their number."""
         symbol = self.char[np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32)]
-        word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        sizes = np.array([len(w) + 1 for w in words])
+        key = symbol[:-1] << 32 | symbol[1:]
+        cut = self.inside[np.minimum(np.searchsorted(self.inside, key), len(self.inside) - 1)] != key
+        cut[np.cumsum(sizes)[:-1] - 1] = True
+        word = np.append(0, np.cumsum(cut))  # the parts of words are merged like words
+        whole = np.repeat(np.arange(len(words)), sizes)[np.append(True, cut)]
         merge = np.append(np.where(word[1:] == word[:-1], self._look_up(symbol[:-1], symbol[1:]), -1), -1)
         out_symbol, out_word = [], []
         while len(symbol):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            best = np.minimum.reduceat(np.where(merge >= 0, self.ranks[merge] << 32 | np.arange(len(symbol)), _NONE), first)
-            open_ = np.repeat(best < _NONE, np.diff(np.append(first, len(symbol))))
+            rank = np.where(merge >= 0, self.ranks[merge], _NONE)
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(symbol))))
+            open_ = best < _NONE
             out_symbol.append(symbol[~open_])
             out_word.append(word[~open_])
-            at = best[best < _NONE] & 0xFFFFFFFF
+            at = self._places(np.flatnonzero(open_ & (rank == best)), merge, word)
             symbol[at] = self.merged[merge[at]]
             keep = open_
             keep[at + 1] = False
@@ -100,7 +123,16 @@ class PieceModel:
             wide = np.repeat(symbol >= self.size, times)
             symbol, word = np.repeat(symbol, times), np.repeat(word, times)
             symbol[wide] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
-        return symbol.astype(np.int32), np.bincount(word, minlength=len(words))
+        return symbol.astype(np.int32), np.bincount(whole[word], minlength=len(words))
+
+
+    def _places(self, at: np.ndarray, merge: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Those of the places of each word's best pair that one round can merge."""
+        if (alone := self.alone[merge[at]]).any():
+            of = word[at]
+            at = at[np.append(True, of[1:] != of[:-1]) | ~np.isin(of, of[alone])]
+        start = np.append(True, at[1:] != at[:-1] + 1)[:len(at)]  # overlapping places: every other one, from the left
+        return at[(at - at[start][np.cumsum(start) - 1]) % 2 == 0]
 
 
 def _words(text: str) -> list[str]:
