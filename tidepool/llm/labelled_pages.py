@@ -52,7 +52,7 @@ def labelled_pages(pages: int = 1500, seed: int = 17) -> list[str]:
             blocks.insert(rng.randrange(len(blocks) + 1), _beside(rng, rng.choice(BESIDE)))
         around = [_beside(rng, s) for s in rng.sample(BESIDE, rng.randint(2, 8))]
         cut = rng.randrange(len(around) + 1)
-        bare = rng.random() < 0.25  # the page's body holds the article directly
+        bare = rng.random() < 0.16  # the page's body holds the article directly
         main = "".join(blocks) if bare else _element(rng, rng.choice(MAIN), 1, "".join(blocks))
         inside = "".join(around[:cut]) + main + "".join(around[cut:])
         if rng.random() < 0.5:
