@@ -13,6 +13,7 @@ from ..functions.hexwords import ZERO_ADDRESS
 from .liquidity import forward_fill, running_sum
 
 KNOWN_EVENTS = ["AddLiquidity", "RemoveLiquidity", "Transfer", "TokenPurchase", "EthPurchase", "Approval"]
+ROUNDING = 1e-14  # of all amounts moved so far; double sums are no more exact
 _ADDRESS = r"^0[xX][0-9a-fA-F]{40}$"
 
 
@@ -69,12 +70,17 @@ def combined_ledger(book: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def event_time_shares(ledger: DataFrame) -> DataFrame:
-    """Share at a provider's own entry blocks against the exchange's signed running total, unclipped."""
+    """Share at a provider's own entry blocks against the exchange's signed running total, unclipped.
+
+    What rounding leaves of a total that comes to nothing counts as 0, which has no share.
+    """
     prov = running_sum(ledger.groupBy("address", "provider", "block").agg(F.sum("value").alias("d")),
                        ["address", "provider"], "d", "balance")
-    pool = running_sum(ledger.groupBy("address", "block").agg(F.sum("value").alias("d")),
-                       ["address"], "d", "pool_total")
-    df = prov.join(pool.drop("d"), ["address", "block"])
+    pool = ledger.groupBy("address", "block").agg(F.sum("value").alias("d"), F.sum(F.abs("value")).alias("size"))
+    pool = running_sum(running_sum(pool, ["address"], "d", "pool_total"), ["address"], "size", "moved")
+    nothing = F.abs("pool_total") <= ROUNDING * F.col("moved")
+    pool = pool.select("address", "block", F.when(nothing, 0.0).otherwise(F.col("pool_total")).alias("pool_total"))
+    df = prov.join(pool, ["address", "block"])
     share = F.when(F.col("pool_total") != 0, F.col("balance") / F.col("pool_total") * 100.0)
     return df.select("address", "provider", "block", "balance", "pool_total", share.alias("share"))
 

@@ -73,10 +73,10 @@ def attach_symbols(swaps: DataFrame, meta: DataFrame) -> DataFrame:
     m = meta.select("pair_address", F.col("token0_symbol").alias("_s0"), F.col("token1_symbol").alias("_s1"),
                     F.lit(True).alias("_known"))
     df = swaps.join(m, "pair_address", "left")
-    fill = F.col("token0_symbol").isNull() & F.coalesce(F.col("_known"), F.lit(False))
-    return (df.withColumn("token0_symbol", F.when(fill, F.col("_s0")).otherwise(F.col("token0_symbol")))
-            .withColumn("token1_symbol", F.when(fill, F.col("_s1")).otherwise(F.col("token1_symbol")))
-            .drop("_s0", "_s1", "_known"))
+    fill = F.col("_known") & F.col("token0_symbol").isNull() & F.col("token1_symbol").isNull()
+    # one projection: the condition must see both symbols as they came
+    return df.withColumns({f"token{i}_symbol": F.when(fill, F.col(f"_s{i}")).otherwise(F.col(f"token{i}_symbol")) for i in (0, 1)}
+                          ).drop("_s0", "_s1", "_known")
 
 
 def pair_swap_volumes(pair_swaps: DataFrame) -> DataFrame:

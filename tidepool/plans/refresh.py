@@ -203,8 +203,7 @@ def export_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the newest ``k`` timed swaps and the volume-ordered pool summary as Parquet.
 
     Returns one row per written output with the number of rows read back from
-    the written files.  The summary is written as one ordered file so its order
-    survives the round trip.
+    the written files.  The summary's part files, read by name, are in order.
     """
     from .markets import pool_summary_of
     out_dir = out_dir or scratch_dir(spark, "export")
@@ -212,7 +211,7 @@ def export_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     swaps = M.recent_swaps(w.timed("pool_swap"), k)
     summary = pool_summary_of(w).orderBy(F.desc_nulls_last("volume_token0"), "pair_address")
     swaps.write.mode("overwrite").parquet(f"{out_dir}/recent_swaps")
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/pool_summary")
+    summary.write.mode("overwrite").parquet(f"{out_dir}/pool_summary")
     counts = [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in ("recent_swaps", "pool_summary")]
     return spark.createDataFrame(counts, "output_name string, rows_written bigint")
 
