@@ -6,7 +6,7 @@ added up in limbs (``functions.bigsum``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bigsum
@@ -21,28 +21,6 @@ def last_ticks(swaps: DataFrame) -> DataFrame:
     return swaps.groupBy("pair_address").agg(F.max_by("tick", F.struct("block_number", "log_index", "transaction_hash")).alias("tick"))
 
 
-def _minus(text: str) -> F.Column:
-    """An integer text with the other sign."""
-    return F.when(F.col(text).startswith("-"), F.substring(text, 2, 1000)).otherwise(F.concat(F.lit("-"), F.col(text)))
-
-
-def _running_text(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the exact running sum of the integer text ``value`` over a pool's ticks.
-
-    Windows cover ``TICKS`` ticks; the sums of earlier windows are added from a
-    grouped total.
-    """
-    names = [f"_l{i}" for i in range(3)]
-    df = df.select("*", F.floor(F.col("tick") / TICKS).alias("_part"), *[limb.alias(n) for n, limb in zip(names, bigsum.limbs(F.col(value)))])
-    before = Window.partitionBy("pair_address").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = df.groupBy("pair_address", "_part").agg(*[F.sum(n).alias(n) for n in names])
-    offsets = totals.select("pair_address", "_part", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_o{n}") for n in names])
-    within = Window.partitionBy("pair_address", "_part").orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.select("*", *[F.sum(n).over(within).alias(f"_w{n}") for n in names]).join(offsets, ["pair_address", "_part"])
-    sums = [(F.col(f"_o{n}") + F.col(f"_w{n}")).cast("decimal(38,0)") for n in names]
-    return df.withColumn(out, bigsum.limbs_to_text(*sums)).drop("_part", *names, *[f"_{k}{n}" for k in "ow" for n in names])
-
-
 def liquidity_profile(mints: DataFrame, burns: DataFrame, swaps: DataFrame) -> DataFrame:
     """Each pool's runs of ticks with the same non-zero liquidity, and whether the current price lies there.
 
@@ -51,12 +29,12 @@ def liquidity_profile(mints: DataFrame, burns: DataFrame, swaps: DataFrame) -> D
     joins equal neighbours.
     """
     columns = ["pair_address", "tick_lower", "tick_upper"]
-    changes = (mints.select(*columns, F.col("amount_raw").alias("up"), _minus("amount_raw").alias("down"))
-               .union(burns.select(*columns, _minus("amount_raw"), "amount_raw")).filter("tick_lower < tick_upper"))
+    changes = (mints.select(*columns, F.col("amount_raw").alias("up"), bigsum.minus(F.col("amount_raw")).alias("down"))
+               .union(burns.select(*columns, bigsum.minus(F.col("amount_raw")), "amount_raw")).filter("tick_lower < tick_upper"))
     sides = [F.struct(F.col(tick).alias("tick"), F.col(change).alias("change")) for tick, change in (("tick_lower", "up"), ("tick_upper", "down"))]
     borders = changes.select("pair_address", F.inline(F.array(*sides)))
     steps = bigsum.exact_sums(borders, ["pair_address", "tick"], {"change": "change"}).filter("change <> '0'")
-    runs = next_value(_running_text(steps, "change", "liquidity"), ["pair_address"], "tick", "tick_to", order="tick", span=TICKS)
+    runs = next_value(bigsum.running_text(steps, ["pair_address"], "tick", TICKS, "change", "liquidity"), ["pair_address"], "tick", "tick_to", order="tick", span=TICKS)
     price = last_ticks(swaps).withColumnRenamed("tick", "_price")
     holds = (F.col("tick") <= F.col("_price")) & (F.col("_price") < F.col("tick_to"))
     return (runs.filter("liquidity <> '0'").join(price, "pair_address", "left")
@@ -72,7 +50,7 @@ def liquidity_positions(mints: DataFrame, burns: DataFrame, collects: DataFrame,
 
     raw0, raw1 = F.col("amount0_raw"), F.col("amount1_raw")
     events = (rows(mints, liquidity=F.col("amount_raw"), deposited0=raw0, deposited1=raw1)
-              .union(rows(burns, liquidity=_minus("amount_raw"), withdrawn0=raw0, withdrawn1=raw1))
+              .union(rows(burns, liquidity=bigsum.minus(F.col("amount_raw")), withdrawn0=raw0, withdrawn1=raw1))
               .union(rows(collects, collected0=raw0, collected1=raw1)))
     held = bigsum.exact_sums(events, position, {name: name for name in AMOUNTS}).join(last_ticks(swaps), "pair_address", "left")
     held = held.withColumn("in_range", (F.col("tick_lower") <= F.col("tick")) & (F.col("tick") < F.col("tick_upper")))

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import decode as D
 from ..operators import market as M
 from ..operators import pairs as P
 from ..operators import positions as PO
+from ..operators import reserves as RE
+from ..operators import valuation as V
 from ..session import scratch_dir
 from .store import TableStore
 from .warehouse import Warehouse
@@ -149,3 +152,40 @@ def liquidity_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with its deposits, withdrawals and share of the liquidity in use."""
     w = Warehouse.open(spark, data_dir)
     return PO.liquidity_positions(*[w.table(f"pool_{name}") for name in ("mint", "burn", "collect", "swap")])
+
+
+def reserve_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's books by its own events against the token transfers that reached it."""
+    w = Warehouse.open(spark, data_dir)
+    transfers = D.decode_logs(w.raw.chain_logs, w.specs.filter("event = 'Transfer'")).filter("event = 'Transfer'")
+    return RE.reserve_audit(w.pool_metadata, w.table, transfers)
+
+
+def pool_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserves and share supply of each pair, block by block."""
+    w = Warehouse.open(spark, data_dir)
+    return RE.pool_state_snapshots(w.table("pair_sync"), w.table("pair_transfer"), w.pool_metadata)
+
+
+def token_prices(spark: SparkSession, data_dir: str, quote_token: str | None = None) -> DataFrame:
+    """What each token is worth in one common token."""
+    w = Warehouse.open(spark, data_dir)
+    return V.token_prices(w.pool_metadata, w.table, quote_token)
+
+
+def pool_value_report(spark: SparkSession, data_dir: str, quote_token: str | None = None) -> DataFrame:
+    """All pools ranked by the worth of what they hold, with the worth of what they trade."""
+    w = Warehouse.open(spark, data_dir)
+    return V.pool_value_report(w.pool_metadata, w.table, token_prices(spark, data_dir, quote_token))
+
+
+def trader_report(spark: SparkSession, data_dir: str, quote_token: str | None = None) -> DataFrame:
+    """Who trades, how much and where, and what they spend on gas."""
+    w = Warehouse.open(spark, data_dir)
+    return V.trader_report(w.pool_metadata, V.paid_in(w.table("pool_swap"), w.table("pair_swap")), token_prices(spark, data_dir, quote_token),
+                           w.raw.chain_txs, w.raw.tx_receipts)
+
+
+def provider_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether liquidity providers are better off than if they had kept their tokens."""
+    return V.provider_returns(liquidity_positions(spark, data_dir), Warehouse.open(spark, data_dir).table("pool_swap"))
