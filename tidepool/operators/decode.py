@@ -10,6 +10,8 @@ everything else keeps its row with a null event, so nothing is lost.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,28 +59,37 @@ def _slot_word(i: int) -> Column:
     return F.lower(F.substring(F.col("data"), 3 + (i - MAX_TOPIC_ARGS) * hx.WORD, hx.WORD))
 
 
-def slot_values(df: DataFrame) -> DataFrame:
-    """Add ``args``: argument name -> text, for decoded rows (null otherwise).
+@lru_cache(maxsize=4)
+def _argument_columns(application: str) -> tuple[list[Column], Column, Column]:
+    """The slots' words, their named values, and the argument map, as expressions over classified logs.
 
-    Addresses become ``0x`` + 40 lower-case hex digits, integers exact base-10
-    text (two's complement for signed types).  The eight argument slots are a
-    static loop: each slot's word is selected once as a column and its value is
-    a plain expression, and ``arg_order[p]`` (the slot of argument p) puts the
-    entries back in argument order by index.  No lambda is involved, so the
-    whole projection stays inside whole-stage code generation.
+    They are the same for every batch of logs, and building their thousands of
+    nodes takes seconds, so they are built once for each Spark ``application``.
     """
     words = [_slot_word(i).alias(f"_w{i}") for i in range(N_SLOTS)]
-    df = df.select("*", *words)
     entries = []
     for i in range(N_SLOTS):
         kind, name, w = F.get(F.col("slot_kinds"), i), F.get(F.col("slot_names"), i), F.col(f"_w{i}")
         value = (F.when(kind == "address", hx.word_address(w))
                  .when(kind.isin("int", "uint"), hx.word_text(w, kind == "int")))
         entries.append(F.when(name.isNotNull(), F.struct(name.alias("k"), value.alias("v"))))
-    df = df.withColumn("_by_slot", F.array(*entries))
     ordered = F.array(*[F.get(F.col("_by_slot"), F.get(F.col("arg_order"), p)) for p in range(N_SLOTS)])
-    args = F.when(F.col("decoded"), F.map_from_entries(F.array_compact(ordered)))
-    return df.withColumn("args", args).drop("_by_slot", *[f"_w{i}" for i in range(N_SLOTS)])
+    return words, F.array(*entries), F.when(F.col("decoded"), F.map_from_entries(F.array_compact(ordered)))
+
+
+def slot_values(df: DataFrame) -> DataFrame:
+    """Add ``args``: argument name -> text, for decoded rows (null otherwise).
+
+    Addresses become ``0x`` + 40 lower-case hex digits, integers exact base-10
+    text (two's complement for signed types).  The eight argument slots are a
+    static loop: each slot's word is selected once as a column and its value is
+    a plain expression, and ``arg_order[p]`` (the slot of argument p) puts the
+    entries back in argument order by index.  No lambda is involved, so the
+    whole projection stays inside whole-stage code generation.
+    """
+    words, by_slot, args = _argument_columns(df.sparkSession.sparkContext.applicationId)
+    return (df.select("*", *words).withColumn("_by_slot", by_slot).withColumn("args", args)
+            .drop("_by_slot", *[f"_w{i}" for i in range(N_SLOTS)]))
 
 
 def decode_logs(logs: DataFrame, specs: DataFrame) -> DataFrame:

@@ -169,11 +169,12 @@ def store_routed(staged: DataFrame, store: TableStore, count: bool = True) -> di
     """
     stored = staged.filter(F.col("event_table").isNotNull())
     filled = any(store.read(name) is not None for name in EVENT_TABLES)
-    added = {}
-    for name in EVENT_TABLES:
+    present = {r.event_table for r in stored.select("event_table").distinct().collect()}
+    added = dict.fromkeys(EVENT_TABLES, 0 if count else None)
+    for name in filter(present.__contains__, EVENT_TABLES):
         added[name] = store.append_new(name, R.event_table(stored, name), [*KEY, "block_number", R.emitter_column(name)],
                                        unique=True, count=count)
-    if filled:  # a batch alone has one log for each key
+    if filled and present:  # a batch alone has one log for each key
         settle_shared_keys(store, stored.select(*KEY))
     rejected = (staged.filter(F.col("event_table").isNull())
                 .select(*KEY, "block_number", "address", "topics", "data", R.quarantine_reason().alias("reason")))
