@@ -111,3 +111,21 @@ def test_neighbours_and_min_match_windows(gappy, span):
     ]
     for got, want in cases:
         assert _as_set(got, cols) == _as_set(gappy.withColumn("out", want), cols)
+
+
+def test_panel_rows_are_made_after_the_shuffle(spark):
+    """Only balances cross the shuffle, and intervals cut at any list length give the same panel."""
+    rows = [("p", "a", 1, 5, 5), ("p", "b", 2, 7, 7), ("p", "a", 3, -5, 0), ("p", "c", 4, 1, 1), ("p", "b", 5, 1, 8), ("q", "a", 9, 2, 2)]
+    balances = spark.createDataFrame([(*r[:3], *map(Decimal, r[3:])) for r in rows],
+                                     "pair_address string, provider string, block long, delta decimal(38,0), balance decimal(38,0)")
+    want = {("p", 1, "a", 5), ("p", 2, "a", 5), *[("p", b, "b", 7) for b in (2, 3, 4)], ("p", 5, "b", 8), ("p", 4, "c", 1), ("p", 5, "c", 1), ("q", 9, "a", 2)}
+    for bucket in (2, 512):
+        got = [(r.pair_address, r.block, r.provider, int(r.cum_provider)) for r in L.provider_panel(balances, bucket=bucket).collect()]
+        assert len(got) == len(want) and set(got) == want
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = L.provider_panel(balances)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" not in plan[:plan.index("Generate")]
