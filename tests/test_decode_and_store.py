@@ -65,6 +65,16 @@ def test_unique_logs_prefers_decodable_copy(spark, logs):
     assert len(out) == 1 and out[0].event == "Transfer"
 
 
+def test_arguments_are_read_only_for_logs_with_a_table(spark, logs):
+    """With the known contracts given, a token transfer keeps its event but its words are not turned into text."""
+    two = logs.filter("transaction_hash = '0xaa'")
+    two = two.unionByName(two.withColumn("address", F.lit(TO)).withColumn("transaction_hash", F.lit("0xba")))
+    pools = spark.createDataFrame([(TO, "pool")], "address string, design string")
+    out = {r.transaction_hash: r for r in D.unique_logs(two, D.event_specs(spark), pools).collect()}
+    assert {r.event for r in out.values()} == {"Transfer"}
+    assert out["0xaa"].args is None and out["0xba"].args["value"] == str(10 ** 18)
+
+
 def test_jsonl_lines(spark):
     big = "9" * 78
     lines = [("f", ""), ("f", "{not json"), ("f", '{"transactionHash":"0x1","event":"Transfer"}'),
