@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import hexwords as hx
 from tidepool.functions.keccak import keccak_hex, selector_hex
 from tidepool.functions.text import bijective_letters, concentration_band
+from tidepool.operators.decode import slot_values
 from tidepool.operators.metadata import decode_text
 
 ONES = "f" * 64
@@ -57,3 +58,17 @@ def test_labels_and_bands(spark):
     h = spark.createDataFrame([(1499.99,), (1500.0,), (2500.0,)], "h double")
     assert [r[0] for r in h.select(concentration_band(F.col("h"))).collect()] == \
         ["competitive", "moderate", "highly concentrated"]
+
+
+def test_slots_share_one_expression_for_wide_integers(spark):
+    """Integers of every width are exact in each slot, and the long arithmetic is planned once, not for each slot."""
+    values = [0, 2**64 - 1, 2**64, 2**127 + 1, 10**38, -1, -2**56, -2**56 - 1, -2**64, -2**130]
+    words = [f"{v % 2**256:064x}" for v in values]
+    rows = [("0x" + a + b, i) for i, (a, b) in enumerate(zip(words, reversed(words)))]
+    df = (spark.createDataFrame(rows, "data string, i int")
+          .selectExpr("data", "i", "array('0x') AS topics", "true AS decoded", "array(null, null, null, 'a', 'b') AS slot_names",
+                      "array(null, null, null, 'int', 'int') AS slot_kinds", "array(4, 3) AS arg_order"))
+    out = slot_values(df).select("i", "args")
+    assert [r.args for r in out.orderBy("i").collect()] == [
+        {"a": str(a), "b": str(b)} for a, b in zip(values, reversed(values))]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") <= 4  # each sign, tested for zero and returned
