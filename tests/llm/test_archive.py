@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("tokenizers")
@@ -42,3 +43,25 @@ def test_round_trip(spark, tmp_path, monkeypatch, file_bytes):
 def test_no_rows(spark, tmp_path):
     archive.write_tokens(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "t"))
     assert archive.read_tokens(spark, str(tmp_path / "t")).collect() == []
+
+
+def test_words_are_encoded_once_whatever_surrounds_them():
+    encoder = archive.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], archive.MODEL))
+    encoder(pa.array(["Word word, word. (word)\tword!", None, "word2024 2042word", "word's"]))
+    assert set(encoder.known) == {"word", ",", ".", "(", ")", "!", "2", "0", "4", "'s"}
+
+
+@pytest.mark.parametrize("special", [False, True])
+def test_ids_equal_the_library(special):
+    """Characters that combine with, or split off, their neighbours, in every order."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], archive.MODEL)
+    library, encoder, rng = Tokenizer.from_file(path), archive.WordEncoder(path), random.Random(7)
+    parts = [*"aeStlLdİΣςÉéñж漢🙂0٣²'’.,;<=>|_-`\u0301\u0338\u0327\u20e3\u212a\u037e\u1fef\u00a0\u2028\u200d\x00\x1c\x7f\x85\t\n\r ", "'s", "'LL", "the", "  "]
+    if special:
+        parts += ["<|endoftext|>", "<|STARTOFTEXT|>", "<|startoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(20_000)]
+    if not special:
+        texts = [t.replace("<|", "") for t in texts]
+    ids, counts = encoder(pa.array(texts))
+    for text, got in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert got.tolist() == library.encode(text, add_special_tokens=False).ids, text

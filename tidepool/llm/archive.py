@@ -35,55 +35,95 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ..session import scratch_dir
 from .chunks import ChunkEncoder
 from .stage import staged
+from .words import SEPARATORS, slices, text_buffer
 
 MODEL, END = "word_bpe_49k.json", 2
-MAGIC, FILE_BYTES = b"TOKENS01", 8 << 20
+MAGIC, FILE_BYTES, TEXT_BYTES = b"TOKENS01", 8 << 20, 4 << 20
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_BYTES = 64 << 10, 2000, 8 << 10
 
 
-def _words(text: str) -> list[str]:
-    """Runs between spaces and line feeds; the tokenizer drops white space and ignores case."""
-    if "<|" not in text:  # the text of a special token would have to keep its case
-        text = text.encode().lower().decode()
-    return text.replace("\n", " ").split(" ")
+def _cuts() -> np.ndarray:
+    """Whether a chunk can start at the second of two neighbouring bytes, by their kinds."""
+    cut = np.zeros((8, 8), bool)
+    cut[[SPACE, DIGIT]] = cut[:, DIGIT] = cut[LETTER, [MARK, APOSTROPHE]] = cut[MARK, LETTER] = True
+    cut[:, SPACE] = False
+    return cut.ravel()
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> ChunkEncoder:
-    """Encoder for tokenizers that drop white space, loaded once per process.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, DIGIT, LETTER, MARK, APOSTROPHE, HIGH = range(6)  # an apostrophe can belong to the letters after it, a byte of a longer character to anything
+_KINDS = np.array([SPACE if b in SEPARATORS else HIGH if b > 127 else DIGIT if chr(b).isdigit() else LETTER if chr(b).isalpha()
+                   else APOSTROPHE if b == ord("'") else MARK for b in range(256)], np.uint8)
+_CUTS, _LOWER = _cuts(), np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
-    Words of lower-case letters below U+0800, and the full stop or comma after them, pass the
-    tokenizer's normalisation and splitting unchanged, so they go straight to its
-    merge model; other chunks take the whole way.
+class WordEncoder(ChunkEncoder):
+    """Encoder of text columns for tokenizers that drop white space.
+
+    If the tokenizer ignores case and splits by ``PATTERN``, chunks are its words, digits
+    and runs of other characters as far as single bytes tell them apart; else they are
+    the runs between white space.  Words of lower-case letters below U+0800, and the full stop
+    or comma after them, pass its normalisation and splitting unchanged, so they go
+    straight to its merge model; other chunks take the whole way.
     """
-    tokenizer = Tokenizer.from_file(path)
-    steps = [x["type"] for part, kind in ((tokenizer.normalizer, "normalizers"), (tokenizer.pre_tokenizer, "pretokenizers")) if part
-             for x in json.loads(part.__getstate__()).get(kind, [])]
-    direct = steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
-    merge = tokenizer.model.tokenize
-    two_bytes = "".join(map(chr, range(0x80, 0x800)))  # how the tokenizer spells the bytes of these letters
-    spelled = dict(zip(two_bytes.encode(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(two_bytes)[0][0]))
-    ends = {c: [t.id for t in merge(c)] for c in ".,"}
-
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found: list[list[int] | None] = []
+
+    def __init__(self, path: str):
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        steps = [x for part, kind in ((tokenizer.normalizer, "normalizers"), (tokenizer.pre_tokenizer, "pretokenizers")) if part
+                 for x in json.loads(part.__getstate__()).get(kind, [])]
+        self.direct = [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] and steps[3]["pattern"] == {"Regex": PATTERN}
+        two_bytes = "".join(map(chr, range(0x80, 0x800)))  # how the tokenizer spells the bytes of these letters
+        self.spelled = dict(zip(two_bytes.encode(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(two_bytes)[0][0]))
+        super().__init__(self._cut, self._encode)
+
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        merge, direct, spelled = self.tokenizer.model.tokenize, self.direct, self.spelled
+        ends = {c: [t.id for t in merge(c)] for c in ".,"}
+        found: list[list[int]] = []
         for chunk in chunks:
             word = chunk[:-1] if chunk[-1:] in ends else chunk
             if direct and word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0800" and is_normalized("NFC", word)):
                 ids = [t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(spelled))]
                 found.append(ids if word is chunk else ids + ends[chunk[-1]])
             else:
-                found.append(tokenizer.encode(chunk, add_special_tokens=False).ids)
+                found.append(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         return np.array(list(chain.from_iterable(found)), np.int32), np.array(list(map(len, found)), np.int64)
-    return ChunkEncoder(_words, encode)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts in a row, and their number in each text."""
+        raw, offs = text_buffer(texts)
+        kind = _KINDS[raw]
+        start, kept = np.zeros(len(raw), bool), kind != SPACE
+        if self.direct and b"<|" not in raw.tobytes():  # the text of a special token has to stay whole and keep its case
+            start[1:] = _CUTS[kind[:-1] * np.uint8(8) + kind[1:]]
+            raw = _LOWER[raw]
+        else:
+            start[1:] = kept[1:] & ~kept[:-1]
+        first = offs[:-1][np.diff(offs) > 0]
+        start[first] = kept[first]
+        ends = np.append(np.flatnonzero(start[kept]), np.count_nonzero(kept)).astype(np.int32)
+        chunks = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(raw[kept]))
+        return chunks, np.diff(np.searchsorted(np.flatnonzero(start), offs))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and the number of ids of each text; null reads as empty."""
+        chunks, sizes = self.split(texts)
+        chunks = chunks.dictionary_encode()
+        return self.join(self.find(chunks.dictionary.to_numpy(False).tolist())[chunks.indices.to_numpy()], sizes)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder, loaded once per process."""
+    return WordEncoder(path)
 
 
 def _documents(path: str, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
     """The ids of each text with the end id."""
-    for a in range(0, len(texts), 512):
-        ids, counts = word_encoder(path)(texts[a:a + 512].fill_null("").to_pylist())
-        for part in np.split(ids, np.cumsum(counts)[:-1]):
-            yield np.append(part, end)
+    for a, b in slices(texts, TEXT_BYTES):
+        ids, counts = word_encoder(path)(texts[a:b])
+        ends = np.cumsum(counts)
+        yield from np.split(np.insert(ids, ends, end), (ends + np.arange(1, len(ends) + 1))[:-1])
 
 
 def train_dictionary(docs: DataFrame, model: str, end: int = END) -> bytes:

@@ -27,10 +27,13 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
+        parts = [self.split(t) for t in texts]
+        return self.join(self.find(list(chain.from_iterable(parts))), np.array([len(p) for p in parts], np.int64))
+
+    def find(self, chunks: list[str]) -> np.ndarray:
+        """The place of each chunk in the memory, where new ones are added; good until the next call."""
         if len(self.known) > KEPT_CHUNKS:
             self.forget()
-        parts = [self.split(t) for t in texts]
-        chunks = list(chain.from_iterable(parts))
         at = list(map(self.known.get, chunks))
         if missing := [i for i, k in enumerate(at) if k is None]:
             new = list(dict.fromkeys(chunks[i] for i in missing))
@@ -40,9 +43,11 @@ class ChunkEncoder:
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
             for i in missing:
                 at[i] = self.known[chunks[i]]
-        at = np.array(at, np.int64)
+        return np.array(at, np.int64)
+
+    def join(self, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunks at these places, and the number of ids of each text of ``sizes`` chunks."""
         start, count = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
-        cuts = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-        return ids, np.diff(ends[cuts])
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(sizes)])])
